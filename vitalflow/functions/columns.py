@@ -97,16 +97,20 @@ def exact_avg(x: Column | str) -> Column:
 
 
 def exact_var(x: Column | str) -> Column:
-    """Aggregate: sample variance computed in decimals, rounded half to even exactly later.
+    """Aggregate: sample variance computed in decimals (exact for readings with few decimals).
 
-    Falls back to Spark's floating-point ``var_samp`` if the decimal form overflows.
+    Squares of ``decimal(18,6)`` values are exact at scale 12, so a variance that lies on
+    a rounding tie stays on it. Falls back to Spark's floating-point ``var_samp`` when a
+    value or a sum does not fit.
     """
-    d = _col(x).cast(SUM_TYPE)
-    n = F.count(d)
+    d = _col(x).try_cast("decimal(18,6)")
+    n = F.count(_col(x))
     s1 = F.sum(d)
-    s2 = F.sum(F.try_multiply(d, d))
+    s2 = F.sum(d * d)
     exact = F.try_divide(F.try_subtract(s2, F.try_divide(F.try_multiply(s1, s1), n)), n - F.lit(1))
-    return F.when(n > 1, F.coalesce(exact, F.var_samp(_col(x)).cast(SUM_TYPE)))
+    fits = F.count(d) == n
+    value = F.when(fits, exact)
+    return F.when(n > 1, F.greatest(F.coalesce(value, F.var_samp(_col(x)).cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)))
 
 
 def decimal_round(x: Column, places: int) -> Column:

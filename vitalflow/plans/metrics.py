@@ -145,11 +145,16 @@ SELECT subject_id, metric, date, {_r(_AVG, 2)} AS value
 FROM sample_store WHERE metric = 'active_energy' AND date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
 GROUP BY ALL
 """
+_VAR = (
+    "(sum(value::DECIMAL(18,6)::DECIMAL(38,12) * value::DECIMAL(18,6)) - sum(value::DECIMAL(18,6)) ^ 2 / count(value))"
+    " / (count(value) - 1)"
+)
 METRIC_DAILY_STATS_SQL = f"""
 SELECT subject_id, metric, date, count(value)::BIGINT AS n, count(DISTINCT value)::BIGINT AS n_distinct,
        {_r(_AVG, 2)} AS mean_value, {_r('min(value)', 2)} AS min_value, {_r('max(value)', 2)} AS max_value,
-       {_r('quantile_cont(value, 0.5)', 2)} AS median_value, {_r('stddev_samp(value)', 2)} AS std_value,
-       {_r('var_samp(value::DECIMAL(38,6))', 2)} AS var_value
+       {_r('quantile_cont(value, 0.5)', 2)} AS median_value,
+       CASE WHEN count(value) > 1 THEN {_r(f'sqrt(greatest({_VAR}, 0))', 2)} END AS std_value,
+       CASE WHEN count(value) > 1 THEN round_even(({_VAR})::DECIMAL(38,10), 2)::DOUBLE END AS var_value
 FROM sample_store WHERE metric <> 'sleep' AND date IS NOT NULL GROUP BY ALL
 """
 METRIC_UNITS_SQL = """

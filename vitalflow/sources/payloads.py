@@ -44,7 +44,7 @@ def distinct_arrivals(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["subject_id", "batch"])
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """Validate each distinct arrival and expose its metric entries and workouts.
 
     ``ok`` is true when the body is JSON with an object root and, when a ``data`` key is
@@ -53,7 +53,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     prepare(payloads.sparkSession)
     v = F.try_parse_json(F.col("body"))
-    parsed = distinct_arrivals(payloads).withColumn("_v", v).withColumn("_data", _get(F.col("_v"), "data"))
+    arrivals = distinct_arrivals(payloads) if dedupe else payloads
+    parsed = arrivals.withColumn("_v", v).withColumn("_data", _get(F.col("_v"), "data"))
     has_data = F.col("_data").isNotNull()
     root = F.when(has_data, F.col("_data")).otherwise(F.col("_v"))
     ok = (
