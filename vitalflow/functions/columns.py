@@ -70,11 +70,13 @@ def period_key(date: Column | str, granularity: str) -> Column:
     """
     d = _col(date)
     if granularity == "weekly":
-        return F.format_string("%d-W%02d", F.extract(F.lit("YEAROFWEEK"), d), F.weekofyear(d))
+        return F.when(
+            d.isNotNull(), F.format_string("%d-W%02d", F.extract(F.lit("YEAROFWEEK"), d), F.weekofyear(d))
+        )
     if granularity == "monthly":
         return F.date_format(d, "yyyy-MM")
     if granularity == "yearly":
-        return F.format_string("%04d", F.year(d))
+        return F.when(d.isNotNull(), F.format_string("%04d", F.year(d)))
     if granularity in ("daily", "nightly"):
         return d.cast("string")
     raise ValueError(f"unknown granularity {granularity!r}; use daily, weekly, monthly or yearly")
