@@ -157,20 +157,19 @@ def json_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+# JSON spellings of falsy values: null, false, empty string, empty object or array, zero.
+_FALSY_JSON = ["null", "false", '""', "{}", "[]"]
+_ZERO_JSON = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
+
+
 def json_truthy(v: Column) -> Column:
     """Truthiness of a JSON value as the exporter's consumers test it.
 
     Missing, null, false, zero, the empty string and empty objects or arrays are falsy.
+    Decided on the value's JSON text, which keeps the generated code small.
     """
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
-        .when(kind == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
-        .when(kind == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
-        .when(kind.startswith("OBJECT"), kind != "OBJECT<>")
-        .when(kind.startswith("ARRAY"), F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
-        .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(True)))
-    )
+    text = F.to_json(v)
+    return F.coalesce(~(text.isin(_FALSY_JSON) | text.rlike(_ZERO_JSON)), F.lit(False))
 
 
 def first_truthy(*values: Column) -> Column:
