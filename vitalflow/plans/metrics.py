@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow import catalog
-from vitalflow.functions import decimal_round, exact_avg, exact_sum, exact_var, report_round
+from vitalflow.functions import exact_avg, exact_sum, report_round
 from vitalflow.operators.aggregates import (
     AGGREGATIONS,
     SLEEP_AGGREGATIONS,
@@ -49,21 +49,66 @@ def metric_daily_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def metric_daily_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Daily count, distinct count, mean, min, max, median, std and var of every quantity metric."""
-    samples = read_table(spark, root, "sample_store")
+# Readings below this magnitude are summed exactly as integer micro-units; a day with a
+# larger reading falls back to floating point for its variance.
+_EXACT_LIMIT = 1e9
+_INT = "decimal(38,0)"
+
+
+def daily_statistics(samples: DataFrame) -> DataFrame:
+    """Daily count, distinct count, mean, min, max, median, std and var per subject and metric.
+
+    One pass: each subject-metric-day's non-null readings are gathered and sorted once
+    (a group is bounded by one day of one sensor), and every statistic is read off the
+    sorted values. The variance is computed from integer micro-unit sums, which are exact,
+    so a variance lying on a rounding tie rounds half to even.
+    """
     rows = samples.filter((F.col("metric") != catalog.SLEEP) & F.col("date").isNotNull())
-    v = F.col("value")
-    return rows.groupBy("subject_id", "metric", "date").agg(
-        F.count(v).alias("n"),
-        F.count_distinct(v).alias("n_distinct"),
-        report_round(exact_avg(v), 2).alias("mean_value"),
-        report_round(F.min(v), 2).alias("min_value"),
-        report_round(F.max(v), 2).alias("max_value"),
-        report_round(F.median(v), 2).alias("median_value"),
-        report_round(F.sqrt(exact_var(v).cast("double")), 2).alias("std_value"),
-        decimal_round(exact_var(v), 2).alias("var_value"),
+    days = rows.groupBy("subject_id", "metric", "date").agg(F.array_sort(F.collect_list("value")).alias("v"))
+    n = F.size("v")
+
+    def micro(x):
+        return F.round(x * F.lit(1e6)).cast(_INT)
+
+    s1 = F.aggregate("v", F.lit(0).cast(_INT), lambda acc, x: (acc + micro(x)).cast(_INT))
+    s2 = F.aggregate("v", F.lit(0).cast(_INT), lambda acc, x: (acc + micro(x) * micro(x)).cast(_INT))
+    fsum = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x)
+    exact = F.forall("v", lambda x: F.abs(x) < F.lit(_EXACT_LIMIT))
+    stats = days.withColumns(
+        {"_exact": exact, "_s1": F.when(exact, s1), "_s2": F.when(exact, s2), "_fmean": F.try_divide(fsum, n)}
+    )
+    pairs = (n * (n - 1)).cast(_INT)
+    # n * s2 - s1^2 in micro-units squared: exact integer arithmetic.
+    num = (n.cast(_INT) * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast(_INT)
+    var_exact_x100 = F.bround(F.try_divide(num, pairs * F.lit(10**10).cast(_INT)), 0) / F.lit(100.0)
+    var_double = F.try_divide(
+        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("_fmean")) * (x - F.col("_fmean"))), n - 1
+    )
+    var_real = F.when(F.col("_exact"), F.try_divide(num, pairs).cast("double") / F.lit(1e12)).otherwise(var_double)
+    lo = F.element_at("v", ((n - 1) / 2).cast("int") + 1)
+    hi = F.element_at("v", (n / 2).cast("int") + 1)
+    mean = F.when(F.col("_exact"), F.try_divide(F.col("_s1"), n).cast("double") / F.lit(1e6)).otherwise(
+        F.col("_fmean")
     )
+    return stats.select(
+        "subject_id",
+        "metric",
+        "date",
+        n.cast("long").alias("n"),
+        F.size(F.array_distinct("v")).cast("long").alias("n_distinct"),
+        F.when(n > 0, report_round(mean, 2)).alias("mean_value"),
+        F.when(n > 0, report_round(F.element_at("v", 1), 2)).alias("min_value"),
+        F.when(n > 0, report_round(F.element_at("v", -1), 2)).alias("max_value"),
+        F.when(n > 0, report_round((lo + hi) / 2, 2)).alias("median_value"),
+        F.when(n > 1, report_round(F.sqrt(F.greatest(var_real, F.lit(0.0))), 2)).alias("std_value"),
+        F.when(n > 1, F.when(F.col("_exact"), F.greatest(var_exact_x100, F.lit(0.0))).otherwise(
+            report_round(var_real, 2))).alias("var_value"),
+    )
+
+
+def metric_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count, distinct count, mean, min, max, median, std and var of every quantity metric."""
+    return daily_statistics(read_table(spark, root, "sample_store"))
 
 
 def metric_units(spark: SparkSession, root: str) -> DataFrame:
@@ -145,17 +190,24 @@ SELECT subject_id, metric, date, {_r(_AVG, 2)} AS value
 FROM sample_store WHERE metric = 'active_energy' AND date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
 GROUP BY ALL
 """
-_VAR = (
-    "(sum(value::DECIMAL(18,6)::DECIMAL(38,12) * value::DECIMAL(18,6)) - sum(value::DECIMAL(18,6)) ^ 2 / count(value))"
-    " / (count(value) - 1)"
-)
 METRIC_DAILY_STATS_SQL = f"""
-SELECT subject_id, metric, date, count(value)::BIGINT AS n, count(DISTINCT value)::BIGINT AS n_distinct,
-       {_r(_AVG, 2)} AS mean_value, {_r('min(value)', 2)} AS min_value, {_r('max(value)', 2)} AS max_value,
-       {_r('quantile_cont(value, 0.5)', 2)} AS median_value,
-       CASE WHEN count(value) > 1 THEN {_r(f'sqrt(greatest({_VAR}, 0))', 2)} END AS std_value,
-       CASE WHEN count(value) > 1 THEN round_even(({_VAR})::DECIMAL(38,10), 2)::DOUBLE END AS var_value
-FROM sample_store WHERE metric <> 'sleep' AND date IS NOT NULL GROUP BY ALL
+WITH m AS (
+  SELECT subject_id, metric, date, value, round(value * 1e6)::HUGEINT AS u
+  FROM sample_store WHERE metric <> 'sleep' AND date IS NOT NULL),
+g AS (
+  SELECT subject_id, metric, date, count(value)::BIGINT AS n, count(DISTINCT value)::BIGINT AS n_distinct,
+         avg(value::DECIMAL(38,6)) AS mean_v, min(value) AS min_v, max(value) AS max_v,
+         quantile_cont(value, 0.5) AS median_v,
+         count(value)::HUGEINT * sum(u * u) - sum(u) * sum(u) AS num
+  FROM m GROUP BY ALL),
+q AS (SELECT *, (n::HUGEINT * (n - 1)::HUGEINT) * 10000000000::HUGEINT AS d FROM g)
+SELECT subject_id, metric, date, n, n_distinct,
+       {_r('mean_v', 2)} AS mean_value, {_r('min_v', 2)} AS min_value, {_r('max_v', 2)} AS max_value,
+       {_r('median_v', 2)} AS median_value,
+       CASE WHEN n > 1 THEN {_r('sqrt(greatest(num::DOUBLE / (n * (n - 1)) / 1e12, 0))', 2)} END AS std_value,
+       CASE WHEN n > 1 THEN (num // d + CASE WHEN 2 * (num % d) > d OR (2 * (num % d) = d AND (num // d) % 2 = 1)
+                                             THEN 1 ELSE 0 END)::DOUBLE / 100 END AS var_value
+FROM q
 """
 METRIC_UNITS_SQL = """
 SELECT subject_id, metric,

@@ -39,6 +39,17 @@ def _array(v: Column, key: str) -> Column:
     return F.coalesce(F.try_variant_get(v, f"$.{key}", "array<variant>"), F.array().cast("array<variant>"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Evaluate every column once, here.
+
+    Filters are otherwise pushed below the projection that computes their columns,
+    which inlines the expensive JSON expressions a second time (and the JSON parse
+    into every inferred ``size(array) > 0`` check). Filters cannot move below a
+    generator's output, so a one-row ``inline`` keeps each value computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def distinct_arrivals(payloads: DataFrame) -> DataFrame:
     """An arrival delivered twice carries the same (subject_id, batch); keep it once."""
     return payloads.dropDuplicates(["subject_id", "batch"])
@@ -54,7 +65,7 @@ def parse_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     prepare(payloads.sparkSession)
     v = F.try_parse_json(F.col("body"))
     arrivals = distinct_arrivals(payloads) if dedupe else payloads
-    parsed = arrivals.withColumn("_v", v).withColumn("_data", _get(F.col("_v"), "data"))
+    parsed = materialize(arrivals.withColumn("_v", v)).withColumn("_data", _get(F.col("_v"), "data"))
     has_data = F.col("_data").isNotNull()
     root = F.when(has_data, F.col("_data")).otherwise(F.col("_v"))
     ok = (
@@ -62,7 +73,7 @@ def parse_payloads(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         & _is_object(F.col("_v"))
         & (~has_data | _is_object(F.col("_data")))
     )
-    return (
+    return materialize(
         parsed.withColumn("ok", ok)
         .withColumn(
             "reason",
@@ -170,7 +181,7 @@ def sample_candidates(elements: DataFrame) -> DataFrame:
         .withColumn("date", utc_date("start_ts"))
         .withColumn("category", F.lit(None).cast("string"))
         .drop("_end")
-    )
+    ).transform(materialize)
 
 
 SAMPLE_OUT = [
@@ -207,7 +218,7 @@ def sleep_candidates(elements: DataFrame) -> DataFrame:
         F.col("batch").alias("seq_batch"),
         F.col("entry").alias("seq_entry"),
         F.col("pos").alias("seq_pos"),
-    ).withColumn("reject", F.when(F.col("night").isNull(), F.lit("no_start")))
+    ).withColumn("reject", F.when(F.col("night").isNull(), F.lit("no_start"))).transform(materialize)
 
 
 SLEEP_OUT = [
@@ -306,7 +317,7 @@ def workout_candidates(parsed: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("seq_entry"),
         F.col("idx").cast("long").alias("seq_pos"),
         F.when(F.col("start_ts").isNull(), F.lit("no_start")).alias("reject"),
-    )
+    ).transform(materialize)
 
 
 WORKOUT_OUT = [
