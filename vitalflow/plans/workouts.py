@@ -83,3 +83,12 @@ WORKOUT_TYPE_COUNTS_SQL = """
 SELECT subject_id, activity_type, count(*)::BIGINT AS workouts
 FROM workout_store WHERE activity_type IS NOT NULL GROUP BY ALL
 """
+WORKOUT_LIST_SQL = """
+SELECT subject_id, n::INTEGER AS n, date, type, mins, dist, dist_unit, kcal, avg_hr, max_hr, source FROM (
+  SELECT subject_id, row_number() OVER (PARTITION BY subject_id
+           ORDER BY start_ts ASC NULLS LAST, seq_batch, seq_entry, seq_pos) AS n,
+         date, activity_type AS type, duration_min AS mins, distance AS dist, distance_unit AS dist_unit,
+         energy_kcal AS kcal, avg_hr, max_hr, source
+  FROM workout_store)
+WHERE n <= 50
+"""
