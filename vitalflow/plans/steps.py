@@ -71,6 +71,12 @@ def steps_weekly_average(spark: SparkSession, root: str) -> DataFrame:
     return weeks.groupBy("subject_id").agg(report_round(exact_avg("avg_daily"), 0).cast("long").alias("avg_daily"))
 
 
+def steps_monthly_average(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, the unweighted mean over months of each month's rounded daily average."""
+    months = steps_by_period(step_days(read_table(spark, root, "sample_store")), "monthly")
+    return months.groupBy("subject_id").agg(report_round(exact_avg("avg_daily"), 0).cast("long").alias("avg_daily"))
+
+
 # Reference SQL (DuckDB, tables registered as views) for the step reports.
 _STEP_DAYS_SQL = """
   SELECT subject_id, date, coalesce(sum(value::DECIMAL(38,6)), 0)::DOUBLE AS day_sum
@@ -102,6 +108,10 @@ FROM d GROUP BY ALL
 STEPS_WEEKLY_SQL = _steps_period_sql("%G-W%V")
 STEPS_MONTHLY_SQL = _steps_period_sql("%Y-%m")
 STEPS_YEARLY_SQL = _steps_period_sql("%Y")
+STEPS_MONTHLY_AVERAGE_SQL = f"""
+WITH w AS ({STEPS_MONTHLY_SQL})
+SELECT subject_id, round_even(avg(avg_daily::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL
+"""
 STEPS_WEEKLY_AVERAGE_SQL = f"""
 WITH w AS ({STEPS_WEEKLY_SQL})
 SELECT subject_id, round_even(avg(avg_daily::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL

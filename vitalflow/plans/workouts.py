@@ -73,6 +73,21 @@ def workout_list(spark: SparkSession, root: str) -> DataFrame:
     return workout_list_for(read_table(spark, root, "workout_store"), 50)
 
 
+def workout_list_running(spark: SparkSession, root: str) -> DataFrame:
+    """Each subject's first 50 workouts whose type matches 'run', in time order."""
+    return workout_list_for(read_table(spark, root, "workout_store"), 50, "run")
+
+
+def workout_totals_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject and exact activity type: number, total hours and total energy of workouts."""
+    rows = read_table(spark, root, "workout_store").filter(F.col("activity_type").isNotNull())
+    return rows.groupBy("subject_id", "activity_type").agg(
+        F.count(F.lit(1)).alias("workouts"),
+        report_round(exact_sum("duration_min") / F.lit(60.0), 1).alias("total_hours"),
+        report_round(exact_sum("energy_kcal"), 0).alias("total_kcal"),
+    )
+
+
 WORKOUT_TOTALS_SQL = """
 SELECT subject_id, count(*)::BIGINT AS workouts,
        round_even(coalesce(sum(duration_min::DECIMAL(38,6)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
@@ -92,3 +107,12 @@ SELECT subject_id, n::INTEGER AS n, date, type, mins, dist, dist_unit, kcal, avg
   FROM workout_store)
 WHERE n <= 50
 """
+WORKOUT_LIST_RUNNING_SQL = WORKOUT_LIST_SQL.replace(
+    "FROM workout_store)", "FROM workout_store WHERE regexp_matches(activity_type, 'run', 'i'))"
+)
+WORKOUT_TOTALS_BY_TYPE_SQL = """
+SELECT subject_id, activity_type, count(*)::BIGINT AS workouts,
+       round_even(coalesce(sum(duration_min::DECIMAL(38,6)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
+       round_even(coalesce(sum(energy_kcal::DECIMAL(38,6)), 0)::DOUBLE, 0) AS total_kcal
+FROM workout_store WHERE activity_type IS NOT NULL GROUP BY ALL
+"""
