@@ -46,7 +46,9 @@ def sleep_latest_update(
 
     A null end counts as the latest. Runs on distinct rows; other sources pass unchanged.
     """
-    rows = sleep_distinct(sleep)
+    # Clustering by (subject, start, stage) serves both the distinct step and the
+    # keep-latest step, so the rows shuffle once instead of twice.
+    rows = sleep_distinct(sleep.repartition("subject_id", "start_ts", "category"))
     device = rows.filter(is_progressive_source(sources))
     others = rows.filter(~is_progressive_source(sources))
     keys = ["subject_id", "start_ts", "category"]
