@@ -46,9 +46,7 @@ def sleep_latest_update(
 
     A null end counts as the latest. Runs on distinct rows; other sources pass unchanged.
     """
-    # Clustering by (subject, start, stage) serves both the distinct step and the
-    # keep-latest step, so the rows shuffle once instead of twice.
-    rows = sleep_distinct(sleep.repartition("subject_id", "start_ts", "category"))
+    rows = sleep_distinct(sleep)
     device = rows.filter(is_progressive_source(sources))
     others = rows.filter(~is_progressive_source(sources))
     keys = ["subject_id", "start_ts", "category"]
@@ -71,31 +69,40 @@ def merge_runs(device_sleep: DataFrame) -> DataFrame:
     before the greatest end so far (so nested rows never end a run). Rows need a start,
     end and category. Returns one row per run with ``night`` and ``rows`` added; other
     columns come from the run's earliest-starting row and ``date`` is recomputed.
+
+    Exact repeats of an interval are first folded into one weighted row (a partial
+    aggregation, so even a huge pile of copies is combined before any shuffle); the
+    window then orders only distinct intervals of one night.
     """
-    rows = device_sleep.withColumn("night", sleep_night("start_ts"))
-    w = Window.partitionBy("subject_id", "night", "category").orderBy(
-        "start_ts", "end_ts", "seq_batch", "seq_entry", "seq_pos"
+    carried = ["unit", "source", "seq_batch", "seq_entry", "seq_pos"]
+    keys = ["subject_id", "night", "category", "start_ts", "end_ts"]
+    rows = (
+        device_sleep.withColumn("night", sleep_night("start_ts"))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min_by(F.struct(*carried), F.struct("seq_batch", "seq_entry", "seq_pos")).alias("_r"),
+        )
     )
+    w = Window.partitionBy("subject_id", "night", "category").orderBy("start_ts", "end_ts")
     prev_end = F.max("end_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_run = (prev_end.isNull() | (F.col("start_ts") > prev_end)).cast("int")
     runs = rows.withColumn("_new", starts_run).withColumn(
         "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    carried = ["unit", "source", "seq_batch", "seq_entry", "seq_pos"]
     return (
         runs.groupBy("subject_id", "night", "category", "_run")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min_by(F.struct(*carried), F.struct("start_ts", "seq_batch", "seq_entry", "seq_pos")).alias("r"),
+            F.sum("_n").alias("rows"),
+            F.min_by(F.col("_r"), F.struct("start_ts", "_r.seq_batch", "_r.seq_entry", "_r.seq_pos")).alias("r"),
         )
         .select(
             "subject_id", "night", "category", "start_ts", "end_ts", "rows",
             *[F.col(f"r.{c}").alias(c) for c in carried],
         )
         .withColumn("date", utc_date("start_ts"))
-        .drop("_run")
     )
 
 

@@ -58,50 +58,52 @@ _INT = "decimal(38,0)"
 def daily_statistics(samples: DataFrame) -> DataFrame:
     """Daily count, distinct count, mean, min, max, median, std and var per subject and metric.
 
-    One pass: each subject-metric-day's non-null readings are gathered and sorted once
-    (a group is bounded by one day of one sensor), and every statistic is read off the
-    sorted values. The variance is computed from integer micro-unit sums, which are exact,
-    so a variance lying on a rounding tie rounds half to even.
+    Two aggregation levels: first per distinct reading value with its multiplicity (so
+    repeated readings, however many, are combined map-side before any shuffle), then per
+    subject-metric-day over distinct values weighted by multiplicity. The median is an
+    exact weighted percentile; the variance comes from integer micro-unit sums, which are
+    exact, so a variance lying on a rounding tie rounds half to even.
     """
     rows = samples.filter((F.col("metric") != catalog.SLEEP) & F.col("date").isNotNull())
-    days = rows.groupBy("subject_id", "metric", "date").agg(F.array_sort(F.collect_list("value")).alias("v"))
-    n = F.size("v")
-
-    def micro(x):
-        return F.round(x * F.lit(1e6)).cast(_INT)
-
-    s1 = F.aggregate("v", F.lit(0).cast(_INT), lambda acc, x: (acc + micro(x)).cast(_INT))
-    s2 = F.aggregate("v", F.lit(0).cast(_INT), lambda acc, x: (acc + micro(x) * micro(x)).cast(_INT))
-    fsum = F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x)
-    exact = F.forall("v", lambda x: F.abs(x) < F.lit(_EXACT_LIMIT))
-    stats = days.withColumns(
-        {"_exact": exact, "_s1": F.when(exact, s1), "_s2": F.when(exact, s2), "_fmean": F.try_divide(fsum, n)}
+    values = rows.groupBy("subject_id", "metric", "date", "value").agg(F.count(F.lit(1)).alias("c"))
+    v, c = F.col("value"), F.col("c")
+    micro = F.when(F.abs(v) < F.lit(_EXACT_LIMIT), F.round(v * F.lit(1e6)).cast(_INT))
+    cnt = F.when(v.isNotNull(), c)
+    days = values.groupBy("subject_id", "metric", "date").agg(
+        F.coalesce(F.sum(cnt), F.lit(0)).cast("long").alias("n"),
+        F.count(v).alias("n_distinct"),
+        F.sum(micro * c.cast(_INT)).alias("_s1"),
+        F.try_sum(micro * micro * c.cast(_INT)).alias("_s2"),
+        F.sum(F.when(v.isNotNull() & micro.isNull(), c)).alias("_big"),
+        F.sum(v * cnt).alias("_fs1"),
+        F.sum(v * v * cnt).alias("_fs2"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
+        F.percentile(v, F.lit(0.5), F.coalesce(cnt, F.lit(0))).alias("_median"),
     )
+    n = F.col("n")
+    exact = F.col("_big").isNull() & F.col("_s2").isNotNull()
     pairs = (n * (n - 1)).cast(_INT)
     # n * s2 - s1^2 in micro-units squared: exact integer arithmetic.
-    num = (n.cast(_INT) * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast(_INT)
-    var_exact_x100 = F.bround(F.try_divide(num, pairs * F.lit(10**10).cast(_INT)), 0) / F.lit(100.0)
-    var_double = F.try_divide(
-        F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("_fmean")) * (x - F.col("_fmean"))), n - 1
+    num = F.try_subtract(F.try_multiply(n.cast(_INT), F.col("_s2")), F.try_multiply(F.col("_s1"), F.col("_s1")))
+    var_x100 = F.bround(F.try_divide(num, pairs * F.lit(10**10).cast(_INT)), 0) / F.lit(100.0)
+    var_float = F.try_divide(F.col("_fs2") - F.col("_fs1") * F.col("_fs1") / n, n - 1)
+    var_real = F.when(exact & num.isNotNull(), F.try_divide(num, pairs).cast("double") / F.lit(1e12)).otherwise(var_float)
+    mean = F.when(exact, F.try_divide(F.col("_s1"), n).cast("double") / F.lit(1e6)).otherwise(
+        F.try_divide(F.col("_fs1"), n)
     )
-    var_real = F.when(F.col("_exact"), F.try_divide(num, pairs).cast("double") / F.lit(1e12)).otherwise(var_double)
-    lo = F.element_at("v", ((n - 1) / 2).cast("int") + 1)
-    hi = F.element_at("v", (n / 2).cast("int") + 1)
-    mean = F.when(F.col("_exact"), F.try_divide(F.col("_s1"), n).cast("double") / F.lit(1e6)).otherwise(
-        F.col("_fmean")
-    )
-    return stats.select(
+    return days.select(
         "subject_id",
         "metric",
         "date",
-        n.cast("long").alias("n"),
-        F.size(F.array_distinct("v")).cast("long").alias("n_distinct"),
+        "n",
+        "n_distinct",
         F.when(n > 0, report_round(mean, 2)).alias("mean_value"),
-        F.when(n > 0, report_round(F.element_at("v", 1), 2)).alias("min_value"),
-        F.when(n > 0, report_round(F.element_at("v", -1), 2)).alias("max_value"),
-        F.when(n > 0, report_round((lo + hi) / 2, 2)).alias("median_value"),
+        report_round("_min", 2).alias("min_value"),
+        report_round("_max", 2).alias("max_value"),
+        F.when(n > 0, report_round("_median", 2)).alias("median_value"),
         F.when(n > 1, report_round(F.sqrt(F.greatest(var_real, F.lit(0.0))), 2)).alias("std_value"),
-        F.when(n > 1, F.when(F.col("_exact"), F.greatest(var_exact_x100, F.lit(0.0))).otherwise(
+        F.when(n > 1, F.when(exact & num.isNotNull(), F.greatest(var_x100, F.lit(0.0))).otherwise(
             report_round(var_real, 2))).alias("var_value"),
     )
 
