@@ -4,9 +4,6 @@ from vitalflow.functions.columns import (
     duration_hours,
     exact_avg,
     exact_sum,
-    exact_var,
-    decimal_round,
-    first_truthy,
     json_quantity,
     json_text,
     json_truthy,
@@ -25,9 +22,6 @@ __all__ = [
     "duration_hours",
     "exact_avg",
     "exact_sum",
-    "exact_var",
-    "decimal_round",
-    "first_truthy",
     "json_quantity",
     "json_text",
     "json_truthy",

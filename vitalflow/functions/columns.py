@@ -98,28 +98,6 @@ def exact_avg(x: Column | str) -> Column:
     return F.avg(_col(x).cast(SUM_TYPE)).cast("double")
 
 
-def exact_var(x: Column | str) -> Column:
-    """Aggregate: sample variance computed in decimals (exact for readings with few decimals).
-
-    Squares of ``decimal(18,6)`` values are exact at scale 12, so a variance that lies on
-    a rounding tie stays on it. Falls back to Spark's floating-point ``var_samp`` when a
-    value or a sum does not fit.
-    """
-    d = _col(x).try_cast("decimal(18,6)")
-    n = F.count(_col(x))
-    s1 = F.sum(d)
-    s2 = F.sum(d * d)
-    exact = F.try_divide(F.try_subtract(s2, F.try_divide(F.try_multiply(s1, s1), n)), n - F.lit(1))
-    fits = F.count(d) == n
-    value = F.when(fits, exact)
-    return F.when(n > 1, F.greatest(F.coalesce(value, F.var_samp(_col(x)).cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)))
-
-
-def decimal_round(x: Column, places: int) -> Column:
-    """Half-to-even rounding of an exact decimal value, as a double."""
-    return F.bround(x, places).cast("double")
-
-
 def parse_number(text: Column | str, max_abs: float = MAX_READING) -> Column:
     """Number text to a double: plain decimal or exponent form, finite, below ``max_abs``.
 
@@ -172,14 +150,6 @@ def json_truthy(v: Column) -> Column:
     return F.coalesce(~(text.isin(_FALSY_JSON) | text.rlike(_ZERO_JSON)), F.lit(False))
 
 
-def first_truthy(*values: Column) -> Column:
-    """The first truthy value, or else the last one as it is (``a or b or c``)."""
-    result = values[-1]
-    for v in reversed(values[:-1]):
-        result = F.when(json_truthy(v), v).otherwise(result)
-    return result
-
-
 def _finite_number(text: Column) -> Column:
     t = F.trim(text)
     v = F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
