@@ -32,7 +32,7 @@ def test_parse_timestamp(spark):
     got = _one(spark, parse_timestamp("t"), texts)
     want = [
         dt.datetime(2024, 3, 1, 22, 0), dt.datetime(2022, 11, 9, 1, 23), None, None,
-        dt.datetime(2023, 11, 5, 13, 30), None, dt.datetime(2024, 3, 1), None, None,
+        None, None, dt.datetime(2024, 3, 1), None, None,
     ]
     assert got == want
 

@@ -15,8 +15,6 @@ SUM_TYPE = "decimal(38,6)"
 
 # A leading calendar date; a bare time such as "12:30:00" would otherwise get today's date.
 _LEADING_DATE = r"^\d{4}-\d{2}-\d{2}"
-# Twelve-hour clock form written by some exporters, e.g. "2023-11-05 1:30:00 PM +0000".
-_TWELVE_HOUR = "yyyy-MM-dd h:mm:ss a Z"
 # A plain decimal or exponent number. Spark's own cast also accepts "1d", "NaN" and
 # "Infinity", which are not numbers in the data.
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -32,13 +30,10 @@ def parse_timestamp(text: Column | str) -> Column:
     """Text with an offset or ``Z`` becomes that UTC instant; text without one is UTC.
 
     Text that does not start with a valid ``yyyy-MM-dd`` date, or is otherwise
-    unparseable, gives null.
+    unparseable (an impossible day, a twelve-hour clock with AM/PM), gives null.
     """
     t = _col(text)
-    return F.when(
-        t.rlike(_LEADING_DATE),
-        F.coalesce(F.try_to_timestamp(t), F.try_to_timestamp(t, F.lit(_TWELVE_HOUR))),
-    )
+    return F.when(t.rlike(_LEADING_DATE), F.try_to_timestamp(t))
 
 
 def local_date(text: Column | str) -> Column:
