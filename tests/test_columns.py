@@ -69,6 +69,7 @@ def test_sleep_night_cuts_at_noon_utc(spark):
 
 def test_json_truthiness_and_quantities(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Made-up document for the test: one key per kind of JSON value.
     doc = '{"z": 0, "s": "0", "e": "", "o": {}, "q": {"qty": "3.5"}, "n": null, "a": [], "x": "abc", "d": 1, "d": 2}'
     df = spark.createDataFrame([(doc,)], "b string").select(F.parse_json("b").alias("v"))
     keys = ["z", "s", "e", "o", "q", "n", "a", "x", "d", "missing"]
