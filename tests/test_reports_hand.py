@@ -98,3 +98,31 @@ def test_workout_totals_types_and_list(spark):
     first = workouts.workout_list_for(rows, 1, "ING$").collect()
     assert [(r.n, r.date) for r in first] == [(1, dt.date(2024, 3, 1))]
     assert workouts.workout_totals_for(rows, "RUN").filter(F.col("subject_id") == "s1").first().total_kcal == 550.0
+
+
+def test_invalid_arguments_are_rejected(spark):
+    import pytest
+
+    from vitalflow.functions import period_key
+    from vitalflow.operators.merges import upsert_samples
+    from vitalflow.plans.heart import heart_rate_days
+
+    folder = _store(spark, [("sleep", t(2024, 3, 1, 23), None, "")])
+    samples = spark.read.parquet(os.path.join(folder, "sample_store.parquet"))
+    with pytest.raises(ValueError):
+        metrics.query_metric(samples, "not_a_metric")
+    with pytest.raises(ValueError):
+        metrics.query_metric(samples, "steps", aggregation="average")
+    with pytest.raises(ValueError):
+        metrics.query_metric(samples, "sleep", aggregation="sum")
+    # The made-up sleep row carries no stage, so counting stages gives 0 for its day.
+    counted = metrics.query_metric(samples, "sleep", aggregation="count").first()
+    assert counted.value == 0.0
+    with pytest.raises(ValueError):
+        period_key(F.col("date"), "fortnightly")
+    with pytest.raises(ValueError):
+        heart_rate_days(samples, "median")
+    with pytest.raises(ValueError):
+        upsert_samples(samples, samples, "everything")
+    with pytest.raises(ValueError):
+        workouts.workout_list_for(samples, -1)
