@@ -11,7 +11,7 @@ from vitalflow import catalog
 from vitalflow.operators.sleep import clean_sleep
 from vitalflow.session import run_dir
 from vitalflow.sources import store
-from vitalflow.sources.tables import SAMPLE_COLUMNS, SLEEP_COLUMNS
+from vitalflow.sources.tables import SAMPLE_COLUMNS, SLEEP_COLUMNS, read_table
 
 
 def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFrame | None = None) -> DataFrame:
@@ -45,3 +45,10 @@ def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFra
     store.publish_partitions(staged, store_root, store.SAMPLES)
     parts.unpersist()
     return spark.read.parquet(report_path)
+
+
+def sleep_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every subject's sleep in a copy of the stored samples; report rows removed per subject."""
+    store_root = run_dir(spark, "store")
+    store.write_table(read_table(spark, root, "sample_store"), store_root, store.SAMPLES)
+    return clean_sleep_in_store(spark, store_root)
