@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm.corpus import ROW_ID, ROW_TEXT, WORD, staged, with_identity
+from vitalflow.llm.corpus import ROW_ID, ROW_TEXT, WORD, bound_batches, staged, with_identity
 from vitalflow.sources.tables import read_table
 
 # A chunk ends at a word whose rolling hash is the smallest within this many words on
@@ -65,6 +65,7 @@ def passages(text: bytes | None, reach: int = REACH, min_words: int = MIN_WORDS)
 
 def passage_digests(docs: DataFrame, reach: int = REACH, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of every document: its digest, the document's identity and the words it spans."""
+    bound_batches()
 
     def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

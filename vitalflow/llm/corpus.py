@@ -21,6 +21,15 @@ ROW_ID, ROW_TEXT = "__row_id", "__row_text"
 NO_ID = 2**63 - 1
 
 
+# Bytes of text that a Python worker gets at once, unless one text alone is larger.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches() -> None:
+    """Bound the batches that Python functions get by size: documents differ in length by far."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def with_identity(docs: DataFrame) -> DataFrame:
     """Add the identity columns; a null ``doc_id`` counts as the largest id."""
     return docs.withColumns(
@@ -48,9 +57,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 class Shared:
-    """A broadcast value of bounded size whose class executors need not be able to import."""
+    """A broadcast value of bounded size for Python functions; executors need not know its class."""
 
     def __init__(self, value: Any) -> None:
+        bound_batches()
         self._packed = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(value))
         self._value = None
 

@@ -22,7 +22,7 @@ SLOTS = 1 << 18
 PROBES = 3
 UNDETERMINED = "und"
 # Texts are looked at together up to about this many characters; a longer one comes alone.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 
 
 @dataclass

@@ -26,7 +26,7 @@ UNKNOWN_PENALTY = 10.0
 # Longer words are merged one by one, with a heap.
 MAX_BATCHED = 200
 # Characters that are encoded together; a longer text makes a batch of its own.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 HASH_BASE = 0x9E3779B97F4A7C15
 
 

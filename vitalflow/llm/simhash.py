@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.components import connected_components
-from vitalflow.llm.corpus import ROW_ID, ROW_TEXT, staged, with_identity
+from vitalflow.llm.corpus import ROW_ID, ROW_TEXT, bound_batches, staged, with_identity
 from vitalflow.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -49,6 +49,7 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """SimHash of a text column as a bigint."""
+    bound_batches()
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
