@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.corpus import Shared
@@ -97,26 +97,25 @@ def _batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
 def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, min_docs: int = MIN_DOCS) -> LanguageFilters:
     """Fit filters to ``doc_id, text, lang`` rows; those without a language are ignored.
 
-    Learns from up to ``sample_docs`` documents per language, whole texts. What reaches the
-    driver is one row per language and one per used filter slot.
+    Learns from about ``sample_docs`` documents per language (all, if it has fewer), those
+    with the lowest hashes of their ids, whole texts. What reaches the driver is one row per
+    language and one per used filter slot.
     """
     labelled = labelled.where("lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id").alias("__order"))
-    by_order = Window.partitionBy("lang").orderBy("__order")
-    cutoffs = {
-        row["lang"]: row["cutoff"]
-        for row in labelled.select("lang", "__order", F.row_number().over(by_order).alias("place"))
-        .where(F.col("place") <= sample_docs)
-        .groupBy("lang")
-        .agg(F.max("__order").alias("cutoff"))
-        .collect()
-    }
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    languages = sorted(cutoffs, key=lambda lang: (-sizes[lang], lang))
+    languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
+    cutoffs = {lang: int(2**64 * min(1.0, sample_docs / sizes[lang])) - 2**63 - 1 for lang in languages}
     words = max(1, -(-len(languages) // 64))
     slots = np.zeros((SLOTS, words), dtype=np.uint64)
     if not languages:
         return LanguageFilters([], slots)
-    known = F.create_map(*(F.lit(x) for i, lang in enumerate(languages) for x in (lang, F.struct(F.lit(i).alias("at"), F.lit(cutoffs[lang]).alias("cutoff")))))
+    known = F.create_map(
+        *(
+            column
+            for i, lang in enumerate(languages)
+            for column in (F.lit(lang), F.struct(F.lit(i).alias("at"), F.lit(cutoffs[lang]).cast("long").alias("cutoff")))
+        )
+    )
     sample = (
         labelled.withColumn("__known", known[F.col("lang")])
         .where(F.col("__order") <= F.col("__known.cutoff"))
