@@ -67,7 +67,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     row per range. Rows under one id are ordered by their text's hash.
     """
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several a task, to even them out
     keyed = with_identity(docs)
     cuts = keyed.agg(
         F.percentile_approx(ROW_ID, [k / ranges for k in range(1, ranges)] or [0.5], max(10_000, 100 * ranges))
