@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow.llm.corpus import Shared, staged
@@ -18,8 +18,11 @@ from vitalflow.sources.tables import read_table
 TREES = 4
 # Vectors that the trees' thresholds are learned from; every vector is indexed.
 SAMPLE_VECTORS = 20_000
-# Rows that a leaf should hold, and that one task compares with as many queries.
-LEAF_ROWS = 2_000
+# Rows that a leaf should hold, and that one task compares with as many queries. Every
+# searched leaf sends each query's best on, so large leaves mean few partial results.
+LEAF_ROWS = 8_000
+# Queries whose products with a leaf are in memory at once.
+SCORED_QUERIES = 500
 # Share of all trees' leaves that a query searches. Vectors without clusters need this
 # many for a recall of 0.9; well clustered ones need far fewer.
 SEARCHED_LEAVES = 0.3
@@ -123,7 +126,9 @@ def _blocks(rows: DataFrame, leaf_rows: int) -> dict[int, int]:
 def _dealt(rows: DataFrame, key: str, own: dict[int, int], other: dict[int, int]) -> DataFrame:
     """Deal a leaf's rows into its blocks, each row once for every block of the other side."""
 
-    def count(blocks: dict[int, int]):
+    def count(blocks: dict[int, int]) -> Column:
+        if not blocks:
+            return F.lit(1)
         table = F.map_from_arrays(F.array(*map(F.lit, blocks)), F.array(*map(F.lit, blocks.values())))
         return F.coalesce(F.get(F.array(table[F.col("leaf")]), 0), F.lit(1))
 
@@ -189,7 +194,12 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, searched_lea
             return pd.DataFrame({"seeker": [], "vector_id": [], "score": []})
         a, b = _matrix(wanted["embedding"]), _matrix(held["embedding"])
         top = min(k + 1, len(b))
-        found = np.argpartition(-(a @ b.T), top - 1, axis=1)[:, :top].ravel()
+        found = np.concatenate(
+            [
+                np.argpartition(-(a[at : at + SCORED_QUERIES] @ b.T), top - 1, axis=1)[:, :top].ravel()
+                for at in range(0, len(a), SCORED_QUERIES)
+            ]
+        )
         of = np.repeat(np.arange(len(a)), top)
         return pd.DataFrame(
             {
