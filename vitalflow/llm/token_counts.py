@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalflow.llm.corpus import Shared
+from vitalflow.llm.corpus import Shared, staged
 from vitalflow.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -57,7 +57,12 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Sums run from the longest length down: first over blocks of lengths, then within each
     block, so no task sees more than one block's lengths or one row per block.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    counts = staged(
+        lengths.groupBy("n_tokens")
+        .agg(F.count("*").alias("documents"))
+        .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)),
+        "length-counts",
+    )
     tokens = F.col("documents") * F.col("n_tokens")
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
