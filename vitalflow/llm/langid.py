@@ -15,8 +15,8 @@ from vitalflow.sources.tables import read_table
 
 # Documents per language that the filters are learned from, chosen by their id's hash.
 SAMPLE_DOCS = 1_000
-# An n-gram counts as a language's if this many of its sample documents have it.
-MIN_DOCS = 3
+# An n-gram counts as a language's if this share of its sample documents have it.
+MIN_SHARE = 0.003
 GRAM = 3
 SLOTS = 1 << 18
 PROBES = 3
@@ -94,7 +94,7 @@ def _batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield at, group
 
 
-def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, min_docs: int = MIN_DOCS) -> LanguageFilters:
+def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, min_share: float = MIN_SHARE) -> LanguageFilters:
     """Fit filters to ``doc_id, text, lang`` rows; those without a language are ignored.
 
     Learns from about ``sample_docs`` documents per language (all, if it has fewer), those
@@ -121,6 +121,7 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, min_doc
         .where(F.col("__order") <= F.col("__known.cutoff"))
         .select(F.col("__known.at").alias("language"), "text")
     )
+    needed = F.array(*(F.lit(min_share * min(sizes[lang], sample_docs)) for lang in languages))
     table = letters()
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +145,7 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, min_doc
         sample.mapInArrow(distinct_grams, "language int, gram long")
         .groupBy("language", "gram")
         .count()
-        .where(F.col("count") >= min_docs)
+        .where(F.col("count") >= F.get(needed, F.col("language")))
         .select("language", "gram")
         .mapInArrow(used_slots, "language int, slot int")
         .groupBy("slot", F.floor(F.col("language") / 64).cast("int").alias("word"))
@@ -201,9 +202,12 @@ def drop_unknown_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame
     """``docs`` without texts in none of the languages that its own labels teach.
 
     A document goes if it has no letters, or if fewer than ``min_score`` of its n-grams are
-    known in any one language. All columns stay.
+    known in any one language. Where no document has a label, all with letters stay. All
+    columns stay.
     """
     filters = learn_languages(docs.where(~held_out("doc_id")))
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identified("text", filters)
     return docs.withColumn("__found", found).where(
         (F.col("__found.lang") != UNDETERMINED) & (F.col("__found.score") >= min_score)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,16 @@ LAST = 2**31 - 1
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _doubled(values: Column, width: int, combine) -> Column:
+def _combined(values: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one ``step`` places on; past the end that is null."""
+    return let(values, lambda v: F.transform(v, lambda x, i: combine(x, F.get(v, i + step))))
+
+
+def _doubled(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each ``width`` neighbours, by combining pairs of combinations half as wide."""
     step = 1
     while step < width:
-        at = step
-        values = let(values, lambda v, at=at: F.transform(v, lambda x, i: combine(x, F.get(v, i + at))))
+        values = _combined(values, step, combine)
         step *= 2
     return let(values, lambda v: F.slice(v, 1, F.greatest(F.size(v) - width + 1, F.least(F.size(v), F.lit(1)))))
 
