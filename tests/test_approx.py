@@ -54,7 +54,7 @@ def test_percentile_ranks(spark, data_dir):
     con = _duck(folder)
     totals = {}
     for date, total in con.execute(
-        "SELECT date, coalesce(sum(value::DECIMAL(38,6)), 0)::DOUBLE FROM sample_store "
+        "SELECT date, coalesce(sum(value::DECIMAL(38,10)), 0)::DOUBLE FROM sample_store "
         "WHERE metric = 'steps' AND date IS NOT NULL GROUP BY subject_id, date"
     ).fetchall():
         totals.setdefault(date, []).append(total)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type for sums: order-independent, so a rounding tie never depends on how
-# rows were partitioned. 32 integer digits hold any realistic total of readings.
-SUM_TYPE = "decimal(38,6)"
+# Sums add decimals, which is exact and thus independent of how rows were partitioned, so a
+# rounding tie never depends on that either. Ten places keep readings apart from the noise of
+# their binary form. Very small readings are added with more places, very large ones as doubles.
+SUM_TYPE, SMALL_SUM_TYPE = "decimal(28,10)", "decimal(28,24)"
+SUM_RANGE = (1e-3, 1e14)
 
 # A leading calendar date; a bare time such as "12:30:00" would otherwise get today's date.
 _LEADING_DATE = r"^\d{4}-\d{2}-\d{2}"
@@ -84,13 +86,22 @@ def report_round(x: Column | str, places: int) -> Column:
 
 
 def exact_sum(x: Column | str) -> Column:
-    """Aggregate: order-independent sum of a double column; 0 over no values."""
-    return F.coalesce(F.sum(_col(x).cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE)).cast("double")
+    """Aggregate: order-independent sum of a numeric column; 0 over no values."""
+    v = _col(x).cast("double")
+    smallest, largest = SUM_RANGE
+    small, large = F.abs(v) < smallest, F.abs(v) >= largest
+    parts = [
+        F.sum(F.when(~small & ~large, v).try_cast(SUM_TYPE)),
+        F.sum(F.when(small, v).try_cast(SMALL_SUM_TYPE)),
+        F.sum(F.when(large, v)),
+    ]
+    usual, tiny, huge = (F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts)
+    return usual + tiny + huge
 
 
 def exact_avg(x: Column | str) -> Column:
     """Aggregate: order-independent mean of the non-null values; null over no values."""
-    return F.avg(_col(x).cast(SUM_TYPE)).cast("double")
+    return F.try_divide(exact_sum(x), F.count(_col(x)))
 
 
 def parse_number(text: Column | str, max_abs: float = MAX_READING) -> Column:

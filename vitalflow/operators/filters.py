@@ -41,7 +41,7 @@ def filter_dates(df: DataFrame, start: DateBound = None, end: DateBound = None,
 
 def activity_matches(pattern: str) -> Column:
     """Case-insensitive, unanchored regular-expression match; null types never match."""
-    return F.coalesce(F.col("activity_type").rlike(f"(?i){pattern}"), F.lit(False))
+    return F.coalesce(F.col("activity_type").rlike(f"(?iu){pattern}"), F.lit(False))
 
 
 def filter_activity(workouts: DataFrame, pattern: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ row, and mixed units add up as numbers, as the source data has always been repor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalflow import catalog
@@ -49,8 +49,8 @@ def metric_daily_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Readings below this magnitude are summed exactly as integer micro-units; a day with a
-# larger reading falls back to floating point for its variance.
+# Readings below this magnitude with at most six decimals (but for floating-point noise) are
+# whole micro-units, whose sums and squares are exact. Other days' variance comes from each value's distance to the mean.
 _EXACT_LIMIT = 1e9
 _INT = "decimal(38,0)"
 
@@ -61,22 +61,26 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
     Two aggregation levels: first per distinct reading value with its multiplicity (so
     repeated readings, however many, are combined map-side before any shuffle), then per
     subject-metric-day over distinct values weighted by multiplicity. The median is an
-    exact weighted percentile; the variance comes from integer micro-unit sums, which are
-    exact, so a variance lying on a rounding tie rounds half to even.
+    exact weighted percentile. Where all readings of a day are whole micro-units, the
+    variance comes from their exact sums, so one lying on a rounding tie rounds half to even.
     """
     rows = samples.filter((F.col("metric") != catalog.SLEEP) & F.col("date").isNotNull())
     values = rows.groupBy("subject_id", "metric", "date", "value").agg(F.count(F.lit(1)).alias("c"))
     v, c = F.col("value"), F.col("c")
-    micro = F.when(F.abs(v) < F.lit(_EXACT_LIMIT), F.round(v * F.lit(1e6)).cast(_INT))
     cnt = F.when(v.isNotNull(), c)
+    day = Window.partitionBy("subject_id", "metric", "date")
+    values = values.withColumn("_centre", F.try_divide(F.sum(v * cnt).over(day), F.sum(cnt).over(day)))
+    units = v * F.lit(1e6)
+    whole = (F.abs(v) < F.lit(_EXACT_LIMIT)) & (F.abs(units - F.rint(units)) < F.lit(1e-3))
+    micro = F.when(whole, F.round(units).cast(_INT))
     days = values.groupBy("subject_id", "metric", "date").agg(
         F.coalesce(F.sum(cnt), F.lit(0)).cast("long").alias("n"),
         F.count(v).alias("n_distinct"),
         F.sum(micro * c.cast(_INT)).alias("_s1"),
         F.try_sum(micro * micro * c.cast(_INT)).alias("_s2"),
         F.sum(F.when(v.isNotNull() & micro.isNull(), c)).alias("_big"),
-        F.sum(v * cnt).alias("_fs1"),
-        F.sum(v * v * cnt).alias("_fs2"),
+        F.max("_centre").alias("_centre"),
+        F.sum((v - F.col("_centre")) * (v - F.col("_centre")) * cnt).alias("_spread"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
         F.percentile(v, F.lit(0.5), F.coalesce(cnt, F.lit(0))).alias("_median"),
@@ -87,10 +91,10 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
     # n * s2 - s1^2 in micro-units squared: exact integer arithmetic.
     num = F.try_subtract(F.try_multiply(n.cast(_INT), F.col("_s2")), F.try_multiply(F.col("_s1"), F.col("_s1")))
     var_x100 = F.bround(F.try_divide(num, pairs * F.lit(10**10).cast(_INT)), 0) / F.lit(100.0)
-    var_float = F.try_divide(F.col("_fs2") - F.col("_fs1") * F.col("_fs1") / n, n - 1)
+    var_float = F.try_divide(F.col("_spread"), n - 1)
     var_real = F.when(exact & num.isNotNull(), F.try_divide(num, pairs).cast("double") / F.lit(1e12)).otherwise(var_float)
     mean = F.when(exact, F.try_divide(F.col("_s1"), n).cast("double") / F.lit(1e6)).otherwise(
-        F.try_divide(F.col("_fs1"), n)
+        F.col("_centre")
     )
     return days.select(
         "subject_id",
@@ -181,8 +185,8 @@ def _r(expr: str, places: int) -> str:
     return f"round_even(({expr})::DOUBLE * {10 ** places}, 0) / {10 ** places}"
 
 
-_SUM = "coalesce(sum(value::DECIMAL(38,6)), 0)"
-_AVG = "avg(value::DECIMAL(38,6))"
+_SUM = "coalesce(sum(value::DECIMAL(38,10)), 0)"
+_AVG = "(sum(value::DECIMAL(38,10))::DOUBLE / count(value))"
 METRIC_DAILY_SQL = f"""
 SELECT subject_id, metric, date, {_r(_SUM, 2)} AS value
 FROM sample_store WHERE metric <> 'sleep' AND date IS NOT NULL GROUP BY ALL
@@ -198,7 +202,7 @@ WITH m AS (
   FROM sample_store WHERE metric <> 'sleep' AND date IS NOT NULL),
 g AS (
   SELECT subject_id, metric, date, count(value)::BIGINT AS n, count(DISTINCT value)::BIGINT AS n_distinct,
-         avg(value::DECIMAL(38,6)) AS mean_v, min(value) AS min_v, max(value) AS max_v,
+         (sum(value::DECIMAL(38,10))::DOUBLE / count(value)) AS mean_v, min(value) AS min_v, max(value) AS max_v,
          quantile_cont(value, 0.5) AS median_v,
          count(value)::HUGEINT * sum(u * u) - sum(u) * sum(u) AS num
   FROM m GROUP BY ALL),
@@ -241,8 +245,8 @@ WITH u AS ({METRIC_UNITS_SQL}),
 d AS (SELECT subject_id, metric, date, {_SUM}::DOUBLE AS s FROM sample_store
       WHERE metric IN ('active_energy', 'basal_energy', 'distance_walk', 'flights_climbed')
         AND date IS NOT NULL GROUP BY ALL)
-SELECT d.subject_id, d.metric, u.unit, {_r('sum(s::DECIMAL(38,6))', 1)} AS total,
-       {_r('avg(s::DECIMAL(38,6))', 1)} AS avg_daily
+SELECT d.subject_id, d.metric, u.unit, {_r('sum(s::DECIMAL(38,10))', 1)} AS total,
+       {_r('(sum(s::DECIMAL(38,10))::DOUBLE / count(s))', 1)} AS avg_daily
 FROM d JOIN u USING (subject_id, metric) GROUP BY d.subject_id, d.metric, u.unit
 """
 NUTRITION_DAILY_SQL = f"""

@@ -79,7 +79,7 @@ def steps_monthly_average(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views) for the step reports.
 _STEP_DAYS_SQL = """
-  SELECT subject_id, date, coalesce(sum(value::DECIMAL(38,6)), 0)::DOUBLE AS day_sum
+  SELECT subject_id, date, coalesce(sum(value::DECIMAL(38,10)), 0)::DOUBLE AS day_sum
   FROM sample_store WHERE metric = 'steps' AND date IS NOT NULL GROUP BY ALL
 """
 STEPS_DAILY_SQL = f"""
@@ -88,8 +88,8 @@ SELECT subject_id, date, round_even(day_sum, 0)::BIGINT AS steps FROM d
 """
 STEPS_TOTALS_SQL = f"""
 WITH d AS ({_STEP_DAYS_SQL})
-SELECT subject_id, trunc(sum(day_sum::DECIMAL(38,6)))::BIGINT AS total,
-       round_even(avg(day_sum::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily
+SELECT subject_id, trunc(sum(day_sum::DECIMAL(38,10)))::BIGINT AS total,
+       round_even((sum(day_sum::DECIMAL(38,10))::DOUBLE / count(day_sum))::DOUBLE, 0)::BIGINT AS avg_daily
 FROM d GROUP BY ALL
 """
 
@@ -98,8 +98,8 @@ def _steps_period_sql(fmt: str) -> str:
     return f"""
 WITH d AS ({_STEP_DAYS_SQL})
 SELECT subject_id, strftime(date, '{fmt}') AS period,
-       round_even(sum(day_sum::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS total,
-       round_even(avg(day_sum::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily,
+       round_even(sum(day_sum::DECIMAL(38,10))::DOUBLE, 0)::BIGINT AS total,
+       round_even((sum(day_sum::DECIMAL(38,10))::DOUBLE / count(day_sum))::DOUBLE, 0)::BIGINT AS avg_daily,
        count(*)::BIGINT AS days
 FROM d GROUP BY ALL
 """
@@ -110,9 +110,9 @@ STEPS_MONTHLY_SQL = _steps_period_sql("%Y-%m")
 STEPS_YEARLY_SQL = _steps_period_sql("%Y")
 STEPS_MONTHLY_AVERAGE_SQL = f"""
 WITH w AS ({STEPS_MONTHLY_SQL})
-SELECT subject_id, round_even(avg(avg_daily::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL
+SELECT subject_id, round_even((sum(avg_daily::DECIMAL(38,10))::DOUBLE / count(avg_daily))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL
 """
 STEPS_WEEKLY_AVERAGE_SQL = f"""
 WITH w AS ({STEPS_WEEKLY_SQL})
-SELECT subject_id, round_even(avg(avg_daily::DECIMAL(38,6))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL
+SELECT subject_id, round_even((sum(avg_daily::DECIMAL(38,10))::DOUBLE / count(avg_daily))::DOUBLE, 0)::BIGINT AS avg_daily FROM w GROUP BY ALL
 """

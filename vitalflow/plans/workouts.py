@@ -90,8 +90,8 @@ def workout_totals_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 WORKOUT_TOTALS_SQL = """
 SELECT subject_id, count(*)::BIGINT AS workouts,
-       round_even(coalesce(sum(duration_min::DECIMAL(38,6)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
-       round_even(coalesce(sum(energy_kcal::DECIMAL(38,6)), 0)::DOUBLE, 0) AS total_kcal
+       round_even(coalesce(sum(duration_min::DECIMAL(38,10)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
+       round_even(coalesce(sum(energy_kcal::DECIMAL(38,10)), 0)::DOUBLE, 0) AS total_kcal
 FROM workout_store WHERE regexp_matches(activity_type, 'run', 'i') GROUP BY ALL
 """
 WORKOUT_TYPE_COUNTS_SQL = """
@@ -112,7 +112,7 @@ WORKOUT_LIST_RUNNING_SQL = WORKOUT_LIST_SQL.replace(
 )
 WORKOUT_TOTALS_BY_TYPE_SQL = """
 SELECT subject_id, activity_type, count(*)::BIGINT AS workouts,
-       round_even(coalesce(sum(duration_min::DECIMAL(38,6)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
-       round_even(coalesce(sum(energy_kcal::DECIMAL(38,6)), 0)::DOUBLE, 0) AS total_kcal
+       round_even(coalesce(sum(duration_min::DECIMAL(38,10)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
+       round_even(coalesce(sum(energy_kcal::DECIMAL(38,10)), 0)::DOUBLE, 0) AS total_kcal
 FROM workout_store WHERE activity_type IS NOT NULL GROUP BY ALL
 """

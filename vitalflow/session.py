@@ -28,8 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder for checkpoints and written tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when the cluster
-    names one. Only when none is set does it fall back to a folder under the SQL warehouse,
-    which is shared storage on a cluster, and registers it as the checkpoint directory.
+    names one. A session on one machine may leave it unset; then a folder under the SQL
+    warehouse is registered as the checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -37,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = posixpath.join(warehouse.rstrip("/"), "_vitalflow_checkpoints")
         spark.sparkContext.setCheckpointDir(configured)

@@ -227,12 +227,16 @@ SLEEP_OUT = [
 ]
 
 
+# The first and last instant that a calendar year of four digits has.
+TIMESTAMP_MICROS = (-62_135_596_800e6, 253_402_300_799e6)
+
+
 def payload_sleep_intervals(parsed: DataFrame) -> DataFrame:
     """Synthetic sleep intervals: one per non-zero stage of each dated night.
 
     Each starts at 22:00 UTC on the night's date plus the stage's minute offset (its
     position in the stage list, fixed before empty stages are skipped) and lasts the
-    given hours.
+    given hours. An end outside of the years 1 to 9999 is null.
     """
     nights = sleep_candidates(metric_elements(parsed)).filter(F.col("night").isNotNull())
     exploded = nights.select("*", F.posexplode("stages").alias("offset", "stage"))
@@ -240,12 +244,13 @@ def payload_sleep_intervals(parsed: DataFrame) -> DataFrame:
         F.lit(0), F.lit(22), F.col("offset").cast("int")
     )
     hours = F.col("stage.hours")
+    end = F.unix_micros("start_ts") + F.round(hours * F.lit(3.6e9))
     return (
         exploded.filter(hours.isNotNull() & (hours != 0))
         .withColumn("start_ts", start)
         .withColumn(
             "end_ts",
-            F.timestamp_micros(F.unix_micros("start_ts") + F.round(hours * F.lit(3.6e9)).cast("long")),
+            F.timestamp_micros(F.when(end.between(*TIMESTAMP_MICROS), end).cast("long")),
         )
         .select(
             "subject_id", "start_ts", "end_ts", F.col("stage.category").alias("category"),
