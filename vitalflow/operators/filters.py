@@ -28,7 +28,7 @@ def _as_date(bound: DateBound) -> dt.date | None:
     return dt.date.fromisoformat(bound)
 
 
-def filter_dates(df: DataFrame, start: DateBound = None, end: DateBound = None, column: str = "date") -> DataFrame:
+def in_dates(start: DateBound = None, end: DateBound = None, column: str = "date") -> Column:
     """Inclusive bounds on a date column; a missing bound is open, null dates never pass."""
     lo, hi = _as_date(start), _as_date(end)
     cond = F.col(column).isNotNull()
@@ -36,7 +36,12 @@ def filter_dates(df: DataFrame, start: DateBound = None, end: DateBound = None,
         cond = cond & (F.col(column) >= F.lit(lo))
     if hi is not None:
         cond = cond & (F.col(column) <= F.lit(hi))
-    return df.filter(cond)
+    return cond
+
+
+def filter_dates(df: DataFrame, start: DateBound = None, end: DateBound = None, column: str = "date") -> DataFrame:
+    """Rows whose date lies ``in_dates``."""
+    return df.filter(in_dates(start, end, column))
 
 
 def activity_matches(pattern: str) -> Column:

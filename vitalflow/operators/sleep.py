@@ -188,3 +188,33 @@ def sleep_period_average(nightly: DataFrame, granularity: str = "weekly") -> Dat
     """Unweighted mean over periods of each period's mean total sleep."""
     periods = sleep_by_period(nightly, granularity)
     return periods.groupBy("subject_id").agg(report_round(exact_avg("total_sleep_h"), 2).alias("total_sleep_h"))
+
+
+def time_asleep(sleep: DataFrame) -> DataFrame:
+    """Hours asleep per subject and night with every moment counted once, whoever reports it.
+
+    Repeats of an interval are folded before the window, which then orders one night's distinct
+    intervals by start: each adds the time after the latest end so far. Lengths are added as
+    whole microseconds, so the time covered is never above the sum of the intervals.
+    """
+    asleep = stage_label().isin(*catalog.ASLEEP_LABELS)
+    start, end = F.unix_micros("start_ts"), F.unix_micros("end_ts")
+    night = ["subject_id", "night"]
+    so_far = Window.partitionBy(night).orderBy("start_ts", "end_ts", "source").rowsBetween(Window.unboundedPreceding, -1)
+    hour = F.lit(3.6e9)
+    return (
+        sleep.where(asleep & (F.col("end_ts") > F.col("start_ts")))
+        .groupBy("subject_id", sleep_night("start_ts").alias("night"), "start_ts", "end_ts", "source")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .withColumn("from", F.greatest(start, F.max(end).over(so_far)))
+        .groupBy(night)
+        .agg(
+            (F.sum(F.greatest(end - F.col("from"), F.lit(0)).cast("decimal(20,0)")).cast("double") / hour).alias("covered_h"),
+            (F.sum((end - start).cast("decimal(19,0)") * F.col("times").cast("decimal(18,0)")).cast("double") / hour).alias(
+                "summed_h"
+            ),
+            F.count_distinct("source").alias("sources"),
+            F.min("start_ts").alias("first_start"),
+            F.max("end_ts").alias("last_end"),
+        )
+    )

@@ -22,10 +22,15 @@ from vitalflow.operators.filters import filter_dates, select_metrics
 from vitalflow.sources.tables import read_table
 
 
+def _known(metric: str) -> str:
+    if metric not in catalog.METRICS:
+        raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(catalog.METRICS)}")
+    return metric
+
+
 def query_metric(samples: DataFrame, metric: str, start=None, end=None, aggregation: str = "sum") -> DataFrame:
     """Daily aggregate of any catalogued metric within an inclusive date range."""
-    if metric not in catalog.METRICS:
-        raise ValueError(f"unknown metric {metric!r}")
+    _known(metric)
     if aggregation not in AGGREGATIONS:
         raise ValueError(f"unknown aggregation {aggregation!r}; use one of {sorted(AGGREGATIONS)}")
     if metric == catalog.SLEEP and aggregation not in SLEEP_AGGREGATIONS:
@@ -56,7 +61,7 @@ _INT = "decimal(38,0)"
 
 
 def daily_statistics(samples: DataFrame) -> DataFrame:
-    """Daily count, distinct count, mean, min, max, median, std and var per subject and metric.
+    """Daily count, distinct count, sum, mean, min, max, median, std and var per subject and metric.
 
     Two aggregation levels: first per distinct reading value with its multiplicity (so
     repeated readings, however many, are combined map-side before any shuffle), then per
@@ -64,7 +69,7 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
     exact weighted percentile. Where all readings of a day are whole micro-units, the
     variance comes from their exact sums, so one lying on a rounding tie rounds half to even.
     """
-    rows = samples.filter((F.col("metric") != catalog.SLEEP) & F.col("date").isNotNull())
+    rows = samples.filter(F.col("date").isNotNull())
     values = rows.groupBy("subject_id", "metric", "date", "value").agg(F.count(F.lit(1)).alias("c"))
     v, c = F.col("value"), F.col("c")
     cnt = F.when(v.isNotNull(), c)
@@ -76,6 +81,7 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
     days = values.groupBy("subject_id", "metric", "date").agg(
         F.coalesce(F.sum(cnt), F.lit(0)).cast("long").alias("n"),
         F.count(v).alias("n_distinct"),
+        exact_sum(v * cnt).alias("_sum"),
         F.sum(micro * c.cast(_INT)).alias("_s1"),
         F.try_sum(micro * micro * c.cast(_INT)).alias("_s2"),
         F.sum(F.when(v.isNotNull() & micro.isNull(), c)).alias("_big"),
@@ -102,6 +108,7 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
         "date",
         "n",
         "n_distinct",
+        report_round("_sum", 2).alias("sum_value"),
         F.when(n > 0, report_round(mean, 2)).alias("mean_value"),
         report_round("_min", 2).alias("min_value"),
         report_round("_max", 2).alias("max_value"),
@@ -114,7 +121,21 @@ def daily_statistics(samples: DataFrame) -> DataFrame:
 
 def metric_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily count, distinct count, mean, min, max, median, std and var of every quantity metric."""
-    return daily_statistics(read_table(spark, root, "sample_store"))
+    samples = read_table(spark, root, "sample_store").filter(F.col("metric") != catalog.SLEEP)
+    return daily_statistics(samples).drop("sum_value")
+
+
+def metric_statistics(samples: DataFrame, metric: str, start=None, end=None) -> DataFrame:
+    """All daily statistics of any catalogued metric within an inclusive date range.
+
+    Sleep rows hold stages and no values, so theirs count nothing; ``query_metric`` counts stages.
+    """
+    return daily_statistics(filter_dates(select_metrics(samples, _known(metric)), start, end))
+
+
+def metric_daily_aggregations(spark: SparkSession, root: str) -> DataFrame:
+    """All daily statistics of heart rate from July 2024 to June 2025."""
+    return metric_statistics(read_table(spark, root, "sample_store"), "heart_rate", "2024-07-01", "2025-06-30")
 
 
 def metric_units(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +162,9 @@ def data_summary(spark: SparkSession, root: str) -> DataFrame:
     return coverage(read_table(spark, root, "sample_store"), read_table(spark, root, "workout_store"))
 
 
-def _labelled_daily(samples: DataFrame, metrics: tuple[str, ...], aggregation: str) -> DataFrame:
-    rows = select_metrics(samples, *metrics).filter(F.col("date").isNotNull())
+def labelled_daily(samples: DataFrame, metrics: tuple[str, ...], aggregation: str, start=None, end=None) -> DataFrame:
+    """Daily aggregate of several metrics in an inclusive date range, with the range's first unit."""
+    rows = filter_dates(select_metrics(samples, *metrics), start, end)
     daily = daily_values(rows, aggregation, 2)
     units = first_unit(rows)
     return daily.join(units, ["subject_id", "metric"]).select("subject_id", "metric", "unit", "date", "value")
@@ -150,19 +172,17 @@ def _labelled_daily(samples: DataFrame, metrics: tuple[str, ...], aggregation: s
 
 def body_metrics_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean body mass, BMI, body fat and lean mass per subject, with the first unit."""
-    return _labelled_daily(read_table(spark, root, "sample_store"), catalog.BODY_METRICS, "mean")
+    return labelled_daily(read_table(spark, root, "sample_store"), catalog.BODY_METRICS, "mean")
 
 
 def activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily sums of active and basal energy, walking distance and flights, with the first unit."""
-    return _labelled_daily(read_table(spark, root, "sample_store"), catalog.ACTIVITY_METRICS, "sum")
+    return labelled_daily(read_table(spark, root, "sample_store"), catalog.ACTIVITY_METRICS, "sum")
 
 
-def activity_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per subject and activity metric: grand total and average daily sum, to one place."""
-    rows = select_metrics(read_table(spark, root, "sample_store"), *catalog.ACTIVITY_METRICS).filter(
-        F.col("date").isNotNull()
-    )
+def total_activity(samples: DataFrame, start=None, end=None) -> DataFrame:
+    """Per subject and activity metric: total and average daily sum of an inclusive date range, to one place."""
+    rows = filter_dates(select_metrics(samples, *catalog.ACTIVITY_METRICS), start, end)
     totals = daily_sums(rows).groupBy("subject_id", "metric").agg(
         report_round(exact_sum("day_sum"), 1).alias("total"),
         report_round(exact_avg("day_sum"), 1).alias("avg_daily"),
@@ -172,15 +192,25 @@ def activity_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nutrition_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily intake of dietary energy (kcal), protein, carbohydrates and fat (g)."""
-    rows = select_metrics(read_table(spark, root, "sample_store"), *catalog.NUTRITION_UNITS)
+def activity_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject and activity metric: grand total and average daily sum."""
+    return total_activity(read_table(spark, root, "sample_store"))
+
+
+def nutrition(samples: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily intake of dietary energy (kcal), protein, carbohydrates and fat (g) in an inclusive date range."""
+    rows = filter_dates(select_metrics(samples, *catalog.NUTRITION_UNITS), start, end)
     units = F.create_map(*[x for m, u in catalog.NUTRITION_UNITS.items() for x in (F.lit(m), F.lit(u))])
     return daily_values(rows, "sum", 2).select(
         "subject_id", "metric", units[F.col("metric")].alias("unit"), "date", "value"
     )
 
 
+def nutrition_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily intake of energy and nutrients per subject."""
+    return nutrition(read_table(spark, root, "sample_store"))
+
+
 def _r(expr: str, places: int) -> str:
     return f"round_even(({expr})::DOUBLE * {10 ** places}, 0) / {10 ** places}"
 
@@ -215,6 +245,12 @@ SELECT subject_id, metric, date, n, n_distinct,
                                              THEN 1 ELSE 0 END)::DOUBLE / 100 END AS var_value
 FROM q
 """
+METRIC_DAILY_AGGREGATIONS_SQL = (
+    METRIC_DAILY_STATS_SQL.replace("metric <> 'sleep' AND date IS NOT NULL",
+                                   "metric = 'heart_rate' AND date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30'")
+    .replace("count(DISTINCT value)::BIGINT AS n_distinct,", f"count(DISTINCT value)::BIGINT AS n_distinct, {_SUM} AS sum_v,")
+    .replace("n, n_distinct,\n", f"n, n_distinct, {_r('sum_v', 2)} AS sum_value,\n")
+)
 METRIC_UNITS_SQL = """
 SELECT subject_id, metric,
        arg_min_null(unit, (start_ts IS NULL, start_ts, seq_batch, seq_entry, seq_pos)) AS unit

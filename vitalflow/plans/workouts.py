@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalflow.functions import exact_sum, report_round
-from vitalflow.operators.filters import filter_activity, filter_dates
-from vitalflow.sources.tables import read_table
+from vitalflow.functions import exact_avg, exact_sum, report_round
+from vitalflow.operators.filters import filter_activity, filter_dates, select_metrics
+from vitalflow.sources.tables import SEQ_COLUMNS, read_table
 
 
 def workout_totals_for(workouts: DataFrame, pattern: str | None = None, start=None, end=None) -> DataFrame:
@@ -25,9 +25,13 @@ def workout_totals_for(workouts: DataFrame, pattern: str | None = None, start=No
     )
 
 
-def workout_list_for(workouts: DataFrame, limit: int = 50, pattern: str | None = None) -> DataFrame:
+def workout_list_for(
+    workouts: DataFrame, limit: int = 50, pattern: str | None = None, start=None, end=None
+) -> DataFrame:
     """Each subject's first ``limit`` workouts in time order (undated last, then arrival).
 
+    Without a range undated workouts count too.
+
     The ``row_number() <= limit`` filter lets Spark keep only the top rows of each
     subject in every partition before the shuffle, so a subject with a huge history
     never sorts it in one task.
@@ -37,8 +41,11 @@ def workout_list_for(workouts: DataFrame, limit: int = 50, pattern: str | None =
     w = Window.partitionBy("subject_id").orderBy(
         F.col("start_ts").asc_nulls_last(), "seq_batch", "seq_entry", "seq_pos"
     )
+    rows = filter_activity(workouts, pattern)
+    if start is not None or end is not None:
+        rows = filter_dates(rows, start, end)
     return (
-        filter_activity(workouts, pattern)
+        rows
         .withColumn("n", F.row_number().over(w))
         .filter(F.col("n") <= limit)
         .select(
@@ -88,6 +95,73 @@ def workout_totals_by_type(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def readings_during(workouts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each workout with the heart rate, steps and energy measured between its start and end.
+
+    Workouts and readings meet by subject and day, so a subject with very many readings is
+    spread over the days; a workout is looked up on every day it touches, within the days on
+    which its subject has readings at all. Workouts of the same times share one lookup.
+    """
+    readings = (
+        select_metrics(samples, "heart_rate", "steps", "active_energy")
+        .where("start_ts IS NOT NULL AND value IS NOT NULL")
+        .select("subject_id", "metric", "value", F.col("start_ts").alias("at"), F.to_date("start_ts").alias("day"))
+    )
+    known = readings.groupBy("subject_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    times = ["subject_id", "start_ts", "end_ts"]
+    first = F.greatest(F.to_date("start_ts"), "first_day")
+    last = F.least(F.to_date("end_ts"), "last_day")
+    spans = workouts.where("start_ts <= end_ts").select(times).distinct().join(known, "subject_id")
+    during = (
+        spans.where(first <= last)
+        .select(*times, F.explode(F.sequence(first, last)).alias("day"))
+        .join(readings, ["subject_id", "day"])
+        .where("at BETWEEN start_ts AND end_ts")
+    )
+
+    def of(metric: str) -> Column:
+        return F.when(F.col("metric") == metric, F.col("value"))
+
+    def total(metric: str) -> Column:
+        return F.when(F.count(of(metric)) > 0, exact_sum(of(metric)))
+
+    measured = during.groupBy(times).agg(
+        F.count(of("heart_rate")).alias("hr_readings"),
+        exact_avg(of("heart_rate")).alias("avg_bpm"),
+        F.max(of("heart_rate")).alias("max_bpm"),
+        total("steps").alias("steps"),
+        total("active_energy").alias("active_energy"),
+    )
+    return workouts.join(measured, times, "left").select(
+        "subject_id",
+        *SEQ_COLUMNS,
+        "activity_type",
+        F.coalesce("hr_readings", F.lit(0)).alias("hr_readings"),
+        "avg_bpm",
+        "max_bpm",
+        "steps",
+        "active_energy",
+        F.col("avg_hr").alias("stored_avg_hr"),
+    )
+
+
+def workout_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rate, steps and energy measured during every stored workout."""
+    return readings_during(read_table(spark, root, "workout_store"), read_table(spark, root, "sample_store"))
+
+
+WORKOUT_READINGS_SQL = """
+WITH w AS (SELECT row_number() OVER () AS id, * FROM workout_store),
+m AS (
+  SELECT w.id, count(*) FILTER (metric = 'heart_rate')::BIGINT AS n, avg(value) FILTER (metric = 'heart_rate') AS mean,
+         max(value) FILTER (metric = 'heart_rate') AS most, sum(value) FILTER (metric = 'steps') AS steps,
+         sum(value) FILTER (metric = 'active_energy') AS energy
+  FROM w JOIN sample_store s ON s.subject_id = w.subject_id AND s.start_ts BETWEEN w.start_ts AND w.end_ts
+  WHERE value IS NOT NULL GROUP BY ALL)
+SELECT subject_id, seq_batch, seq_entry, seq_pos, activity_type, coalesce(n, 0) AS hr_readings, mean AS avg_bpm,
+       most AS max_bpm, steps, energy AS active_energy, avg_hr AS stored_avg_hr
+FROM w LEFT JOIN m USING (id)
+"""
 WORKOUT_TOTALS_SQL = """
 SELECT subject_id, count(*)::BIGINT AS workouts,
        round_even(coalesce(sum(duration_min::DECIMAL(38,10)), 0)::DOUBLE / 60 * 10, 0) / 10 AS total_hours,
