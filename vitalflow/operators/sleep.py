@@ -8,13 +8,13 @@ stage, and over-long in-bed sessions are dropped. Other sources pass unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow import catalog
 from vitalflow.functions import exact_avg, period_key, report_round, seq_struct, sleep_night, utc_date
 from vitalflow.operators.filters import drop_long_inbed, is_progressive_source, stage_label
-from vitalflow.sources.tables import SLEEP_COLUMNS
+from vitalflow.sources.tables import SEQ_COLUMNS, SLEEP_COLUMNS
 
 _ROW_FIELDS = [c for c in SLEEP_COLUMNS if c not in ("subject_id",)]
 
@@ -42,67 +42,68 @@ def sleep_distinct(sleep: DataFrame) -> DataFrame:
 def sleep_latest_update(
     sleep: DataFrame, sources: tuple[str, ...] = catalog.PROGRESSIVE_SLEEP_SOURCES
 ) -> DataFrame:
-    """Collapse progressive updates: per device row key (start, stage) keep the latest end.
+    """Distinct rows, with progressive updates collapsed: per device row (start, stage) the latest end.
 
-    A null end counts as the latest. Runs on distinct rows; other sources pass unchanged.
+    A null end counts as the latest. Other sources keep every distinct row: their end and source
+    join the grouping key, so that one grouping serves all rows.
     """
-    rows = sleep_distinct(sleep)
-    device = rows.filter(is_progressive_source(sources))
-    others = rows.filter(~is_progressive_source(sources))
     keys = ["subject_id", "start_ts", "category"]
     rest = [c for c in SLEEP_COLUMNS if c not in keys]
-    latest = (
-        device.groupBy(*keys)
-        .agg(
-            F.max_by(F.struct(*rest), F.struct(F.col("end_ts").isNull(), F.col("end_ts"))).alias("r")
-        )
+    own = F.when(~is_progressive_source(sources), F.struct("end_ts", "source"))
+    earliest = [part for c in SEQ_COLUMNS for part in (F.col(c).isNull(), -F.col(c))]
+    return (
+        sleep.groupBy(*keys, own.alias("_own"))
+        .agg(F.max_by(F.struct(*rest), F.struct(F.col("end_ts").isNull(), "end_ts", *earliest)).alias("r"))
         .select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest])
         .select(*SLEEP_COLUMNS)
     )
-    return others.unionByName(latest)
 
 
-def merge_runs(device_sleep: DataFrame) -> DataFrame:
+def merge_runs(device_sleep: DataFrame, apart: Column | None = None) -> DataFrame:
     """Merge intervals that overlap or touch, per subject, night and stage.
 
     Gaps and islands: in start order a row joins the current run when it starts at or
     before the greatest end so far (so nested rows never end a run). Rows need a start,
     end and category. Returns one row per run with ``night`` and ``rows`` added; other
     columns come from the run's earliest-starting row and ``date`` is recomputed.
+    Rows that are ``apart`` join no run and keep their date.
 
     Exact repeats of an interval are first folded into one weighted row (a partial
     aggregation, so even a huge pile of copies is combined before any shuffle); the
     window then orders only distinct intervals of one night.
     """
-    carried = ["unit", "source", "seq_batch", "seq_entry", "seq_pos"]
-    keys = ["subject_id", "night", "category", "start_ts", "end_ts"]
+    carried = ["unit", "source", "date", *SEQ_COLUMNS]
+    run = ["subject_id", "night", "category", "_own"]
+    keys = [*run, "start_ts", "end_ts"]
+    own = F.struct("start_ts", "end_ts", "source")
     rows = (
         device_sleep.withColumn("night", sleep_night("start_ts"))
+        .withColumn("_own", F.lit(None) if apart is None else F.when(apart, own))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.min_by(F.struct(*carried), F.struct("seq_batch", "seq_entry", "seq_pos")).alias("_r"),
         )
     )
-    w = Window.partitionBy("subject_id", "night", "category").orderBy("start_ts", "end_ts")
+    w = Window.partitionBy(run).orderBy("start_ts", "end_ts")
     prev_end = F.max("end_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_run = (prev_end.isNull() | (F.col("start_ts") > prev_end)).cast("int")
     runs = rows.withColumn("_new", starts_run).withColumn(
         "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return (
-        runs.groupBy("subject_id", "night", "category", "_run")
+        runs.groupBy(*run, "_run")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
             F.sum("_n").alias("rows"),
             F.min_by(F.col("_r"), F.struct("start_ts", "_r.seq_batch", "_r.seq_entry", "_r.seq_pos")).alias("r"),
         )
+        .withColumn("date", F.when(F.col("_own").isNull(), utc_date("start_ts")).otherwise(F.col("r.date")))
         .select(
-            "subject_id", "night", "category", "start_ts", "end_ts", "rows",
-            *[F.col(f"r.{c}").alias(c) for c in carried],
+            "subject_id", "night", "category", "start_ts", "end_ts", "rows", "date",
+            *[F.col(f"r.{c}").alias(c) for c in carried if c != "date"],
         )
-        .withColumn("date", utc_date("start_ts"))
     )
 
 
@@ -123,15 +124,11 @@ def clean_sleep(
     """Full cleaning: distinct rows, latest updates, merged runs, long in-bed rows dropped.
 
     Device rows without a stage are dropped; device rows missing a start or end cannot be
-    placed in a run and pass through unmerged.
+    placed in a run and pass through unmerged. The input is read once.
     """
-    latest = sleep_latest_update(sleep, sources)
-    merged = merge_runs(latest.filter(mergeable(sources))).select(*SLEEP_COLUMNS)
-    untouched = latest.filter(
-        ~is_progressive_source(sources)
-        | (F.col("category").isNotNull() & (F.col("start_ts").isNull() | F.col("end_ts").isNull()))
-    )
-    return drop_long_inbed(untouched.unionByName(merged), sources, max_in_bed_hours)
+    latest = sleep_latest_update(sleep, sources).filter(~is_progressive_source(sources) | F.col("category").isNotNull())
+    merged = merge_runs(latest, apart=~mergeable(sources)).select(*SLEEP_COLUMNS)
+    return drop_long_inbed(merged, sources, max_in_bed_hours)
 
 
 # ---------------------------------------------------------------------------

@@ -20,6 +20,7 @@ def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFra
     Only the sleep partitions those subjects have rows in are rewritten. Returns, per
     subject, the sleep rows before and after and how many cleaning removed.
     """
+    store.finish_publishing(spark, store_root)
     samples = store.read_store_table(spark, store_root, store.SAMPLES)
     sleep = samples.filter(F.col("metric") == catalog.SLEEP)
     chosen = sleep.select("subject_id").distinct() if subjects is None else subjects.select("subject_id").distinct()
@@ -42,7 +43,7 @@ def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFra
     )
     report_path = posixpath.join(run_dir(spark, "clean-sleep"), "report")
     report.write.mode("overwrite").parquet(report_path)
-    store.publish_partitions(staged, store_root, store.SAMPLES)
+    store.publish_partitions(staged, store_root)
     parts.unpersist()
     return spark.read.parquet(report_path)
 

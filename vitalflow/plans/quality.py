@@ -95,11 +95,13 @@ def overwrites(samples: DataFrame, batch: DataFrame) -> DataFrame:
 
     Per (subject, metric, start) present on both sides, the winner is the latest arrival
     over both; a row is reported when the winner is incoming and its value differs
-    (null-safe) from at least one stored value.
+    (null-safe) from at least one stored value. Stored rows that no incoming row meets are
+    dropped before the grouping.
     """
     keys = ["subject_id", "metric", "start_ts"]
     stored = samples.select(*keys, "value", *["seq_batch", "seq_entry", "seq_pos"]).withColumn("_in", F.lit(False))
     incoming = batch.select(*keys, "value", "seq_batch", "seq_entry", "seq_pos").withColumn("_in", F.lit(True))
+    stored = stored.join(incoming.select(keys).distinct(), keys, "left_semi")
     is_stored = ~F.col("_in")
     agg = (
         stored.unionByName(incoming)
