@@ -3,35 +3,47 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow import catalog
 from vitalflow.operators.sleep import clean_sleep
+from vitalflow.plans.importer import stored_tables
 from vitalflow.session import run_dir
 from vitalflow.sources import store
-from vitalflow.sources.tables import SAMPLE_COLUMNS, SLEEP_COLUMNS, read_table
+from vitalflow.sources.tables import SAMPLE_COLUMNS, SLEEP_COLUMNS
 
+# Table of a store that reports what sleep cleaning removed.
+CLEANING = "sleep_cleaning"
 
-def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFrame | None = None) -> DataFrame:
+
+def clean_sleep_in_store(
+    spark: SparkSession,
+    store_root: str,
+    subjects: DataFrame | None = None,
+    current: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Clean the stored sleep of the given subjects (all when None) and write it back.
 
     Only the sleep partitions those subjects have rows in are rewritten. Returns, per
-    subject, the sleep rows before and after and how many cleaning removed.
+    subject, the sleep rows before and after and how many cleaning removed. ``current`` is as
+    in ``import_into_store``: samples that lie elsewhere, of which the store gets the cleaned sleep.
     """
-    store.finish_publishing(spark, store_root)
-    samples = store.read_store_table(spark, store_root, store.SAMPLES)
+    held = current[store.SAMPLES] if current else store.read_store_table(spark, store_root, store.SAMPLES)
+    buckets = store.open_store(store_root, held)
+    samples = store.current_rows(spark, store_root, store.SAMPLES, buckets, current)
     sleep = samples.filter(F.col("metric") == catalog.SLEEP)
     chosen = sleep.select("subject_id").distinct() if subjects is None else subjects.select("subject_id").distinct()
     mine = sleep.join(chosen, "subject_id", "left_semi")
-    parts = mine.select("metric", "month").distinct().persist()
-    in_parts = sleep.filter(store.partition_filter(parts, store.SAMPLES))
+    parts = mine.select(*store.PARTITIONS[store.SAMPLES]).distinct().persist()
+    in_parts = store.in_partitions(sleep, parts, store.SAMPLES)
     others = in_parts.join(chosen, "subject_id", "left_anti").select(*SAMPLE_COLUMNS)
     cleaned = clean_sleep(mine.select(*SLEEP_COLUMNS)).withColumns(
         {"metric": F.lit(catalog.SLEEP), "value": F.lit(None).cast("double")}
     )
-    staged = store.stage(others.unionByName(cleaned.select(*SAMPLE_COLUMNS)), store.SAMPLES, parts)
+    staged = store.stage(others.unionByName(cleaned.select(*SAMPLE_COLUMNS)), store.SAMPLES, buckets, parts)
     before = mine.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows_before"))
     after = (
         store.live(staged).join(chosen, "subject_id", "left_semi")
@@ -49,7 +61,23 @@ def clean_sleep_in_store(spark: SparkSession, store_root: str, subjects: DataFra
 
 
 def sleep_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
-    """Clean every subject's sleep in a copy of the stored samples; report rows removed per subject."""
+    """Clean every subject's stored sleep into a new store folder; report rows removed per subject."""
+    return clean_sleep_in_store(spark, run_dir(spark, "store"), current=stored_tables(spark, root))
+
+
+def clean_sleep_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Every subject's stored sleep, cleaned and written to a new store folder.
+
+    Returns the written rows. The store's ``sleep_cleaning`` table says how many rows cleaning
+    removed per subject.
+    """
     store_root = run_dir(spark, "store")
-    store.write_table(read_table(spark, root, "sample_store"), store_root, store.SAMPLES)
-    return clean_sleep_in_store(spark, store_root)
+    return cleaned_into(spark, store_root, stored_tables(spark, root))
+
+
+def cleaned_into(spark: SparkSession, store_root: str, current: Mapping[str, DataFrame]) -> DataFrame:
+    """Clean all sleep of ``current`` into the store, with the report beside it; return the cleaned rows."""
+    report = clean_sleep_in_store(spark, store_root, current=current)
+    report.write.mode("append").parquet(posixpath.join(store_root, CLEANING))
+    written = store.read_store_table(spark, store_root, store.SAMPLES)
+    return written.filter(F.col("metric") == catalog.SLEEP).select(*SLEEP_COLUMNS)
