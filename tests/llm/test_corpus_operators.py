@@ -95,6 +95,20 @@ def test_page_text_without_furniture():
     assert [html_text.Page(odd).text() for odd in ("", "plain", "<p", "<b>x", "</div>a", "<script>x")] == ["", "plain", "<p", "x", "a", ""]
 
 
+def test_names_do_not_remove_the_article():
+    body = "<p>Only this is the text.</p>"
+    for page in (
+        f'<article style="overflow:hidden">{body}</article>',
+        f'<div aria-hidden="false" data-id="menu">{body}</div>',
+        f'<main><article class="post no-sidebar comments-open">{body}</article></main>',
+        f'<div class="elementor-widget elementor-widget-container">{body}</div>',
+        f'<div class="content-sidebar-wrap"><article id=post>{body}</article><p hidden>Not yet</p></div>',
+        f'<main>{body}<div class="related"><article>Other</article></div><article class="comment">First!</article></main>',
+        f'<div>{body}</div><div class="sidebar"><article>Teaser</article></div>',
+    ):
+        assert html_text.Page(page).text() == "Only this is the text.", page
+
+
 def test_site_templates_go(spark):
     """Pages without telling names: what a host repeats is its template, what one page says is not."""
     rows = [(i, f"http://a.org/{i}", f"<div><div>Welcome to A</div><p>{prose(i, 20)}</p></div>") for i in range(12)]

@@ -27,7 +27,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Content that is no markup up to the element's end tag.
 RAW = frozenset("script style textarea title noframes noembed iframe xmp".split())
@@ -51,19 +51,51 @@ ASIDE_NAMES = frozenset(
     " popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended comment"
     " comments disqus respond replies pagination pager widget skip".split()
 )
+# Those of them that mark other texts than the page's own.
+OTHER_TEXTS = frozenset("related recommended comment comments disqus respond replies".split())
+# A name that starts with one of these tells of something elsewhere on the page, as in "no-sidebar".
+ABOUT_OTHERS = frozenset("no not has have with without hide".split())
+# How sure it is that an element is no main text: names alone never outweigh the page's article.
+NAMED, OTHERS, CERTAIN = 1, 2, 3
 # A new one of these ends an open one of the same kind.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table div section article main aside nav header footer body blockquote form".split())
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
+def _name_words(name: str) -> set[str]:
+    """The words of a class or id name that tell what its element is."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    if not words or words[0] in ABOUT_OTHERS:
+        return set()
+    # Page builders put every piece of content into a "...-widget-...".
+    return {words[0], *(word for word in words if word != "widget")}
+
+
+def _aside(tag: str, attributes: str, in_main: bool) -> int:
+    """``CERTAIN``, ``OTHERS`` or ``NAMED`` for elements that hold no main text, else 0."""
     if tag in ASIDE or (tag == "header" and not in_main):
-        return True
+        return CERTAIN
+    if tag in ("html", "body"):
+        return 0
+    found = 0
     for name, value in ATTRIBUTE.findall(attributes):
-        name, words = name.lower(), re.split(r"[^a-z]+", value.lower())
-        if name == "hidden" or not ASIDE_NAMES.isdisjoint(words) and name != "role" or not ASIDE_ROLES.isdisjoint(words) and name == "role":
-            return tag not in ("html", "body")
-    return False
+        name = name.lower()
+        if name == "hidden":
+            return CERTAIN
+        if name not in ("class", "id", "role"):
+            continue
+        names = unescape(value.strip("\"'")).lower().split()
+        if name == "role":
+            if not ASIDE_ROLES.isdisjoint(names):
+                return CERTAIN
+            continue
+        # An article's class often lists what surrounds it; only a whole name tells what it is.
+        words = set(names) if tag in MAIN else set().union(*map(_name_words, names))
+        if not OTHER_TEXTS.isdisjoint(words):
+            found = OTHERS
+        elif not ASIDE_NAMES.isdisjoint(words):
+            found = max(found, NAMED)
+    return found
 
 
 class Page:
@@ -71,16 +103,16 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.html = html
-        # Start, end and kind ("main", "aside" or "") of every element, inner ones first.
-        self.elements: list[tuple[int, int, str]] = []
+        # Start, end, tag and ``_aside`` of every element, inner ones first.
+        self.elements: list[tuple[int, int, str, int]] = []
         # Offset and text of every piece; a block's edge is a piece with one space.
         self.pieces: list[tuple[int, str]] = []
-        self._open: list[tuple[str, int, str]] = []
+        self._open: list[tuple[str, int, int]] = []
         self._read()
 
     def _close(self, end: int) -> None:
-        _, start, kind = self._open.pop()
-        self.elements.append((start, end, kind))
+        tag, start, aside = self._open.pop()
+        self.elements.append((start, end, tag, aside))
 
     def _read(self) -> None:
         html, at = self.html, 0
@@ -100,11 +132,10 @@ class Page:
                     self._close(at)
                 continue
             self._end_siblings(tag, mark.start())
-            in_main = any(kind == "main" for _, _, kind in self._open)
-            kind = "aside" if _is_aside(tag, mark["attributes"], in_main) else "main" if tag in MAIN else ""
             if tag in VOID:
                 continue
-            self._open.append((tag, mark.start(), kind))
+            in_main = any(opened in MAIN for opened, _, _ in self._open)
+            self._open.append((tag, mark.start(), _aside(tag, mark["attributes"], in_main)))
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
@@ -128,29 +159,66 @@ class Page:
         """Hash of each distinct subtree, white space aside, with one place where it stands."""
         return {
             xxhash.xxh3_64_intdigest(" ".join(self.html[start:end].split()).encode("utf-8", "replace")) - 2**63: (start, end)
-            for start, end, _ in self.elements
+            for start, end, _, _ in self.elements
         }
 
+    def article(self) -> tuple[int, int] | None:
+        """Where the page's own article stands: the longest element marked as one, else as main.
+
+        None if more text than it has, links aside, stands outside of such elements: then
+        they are teasers beside an unmarked text.
+        """
+        certain = [(start, end) for start, end, _, aside in self.elements if aside == CERTAIN]
+        others = [(start, end) for start, end, _, aside in self.elements if aside == OTHERS]
+        links = _joined([(start, end) for start, end, tag, _ in self.elements if tag == "a"])
+        for wanted in ("article", "main"):
+            marked = [(start, end) for start, end, tag, _ in self.elements if tag == wanted]
+            for avoided in ([*certain, *others], certain) if marked else ():
+                known = _joined(avoided)
+                spans = _joined([span for span in marked if not _inside(known, span[0])])
+                sizes, outside = [0] * len(spans[0]), 0
+                for at, text in self.pieces:
+                    if _inside(known, at):
+                        continue
+                    if _inside(spans, at):
+                        sizes[bisect_right(spans[0], at) - 1] += len(text.strip())
+                    elif not _inside(links, at):
+                        outside += len(text.strip())
+                if any(sizes) and max(sizes) >= outside:
+                    longest = sizes.index(max(sizes))
+                    return spans[0][longest], spans[1][longest]
+        return None
+
     def text(self, template: Iterable[int] = ()) -> str:
         """The main text: blocks joined by a space, white space inside a block turned into one.
 
         If the page marks its main element, only what is inside counts. Asides and the
-        subtrees whose hashes are in ``template`` are left out.
+        subtrees whose hashes are in ``template`` are left out. Names don't make an aside of
+        the page's own article or of what it stands in.
         """
-        out = [(start, end) for start, end, kind in self.elements if kind == "aside"]
+        article = self.article()
+        out = [
+            (start, end)
+            for start, end, _, aside in self.elements
+            if aside == CERTAIN or aside and not _holds((start, end), article)
+        ]
         template = set(template)
         if template:
             out += [
                 (start, end)
-                for start, end, kind in self.elements
+                for start, end, _, _ in self.elements
                 if xxhash.xxh3_64_intdigest(" ".join(self.html[start:end].split()).encode("utf-8", "replace")) - 2**63 in template
             ]
         out = _joined(out)
-        mains = _joined([(s, e) for s, e, kind in self.elements if kind == "main" and not _inside(out, s)])
+        mains = _joined([(start, end) for start, end, tag, _ in self.elements if tag in MAIN and not _inside(out, start)])
         kept = [text for at, text in self.pieces if not _inside(out, at) and (not mains[0] or _inside(mains, at))]
         return " ".join("".join(kept).split())
 
 
+def _holds(outer: tuple[int, int], inner: tuple[int, int] | None) -> bool:
+    return inner is not None and outer[0] <= inner[0] and inner[1] <= outer[1]
+
+
 def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
     """Starts and ends of the outermost spans of a nested set, in order."""
     starts: list[int] = []
