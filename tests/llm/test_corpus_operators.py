@@ -118,6 +118,20 @@ def test_site_templates_go(spark):
     assert [found[i]["text"] for i in (100, 101, 102)] == ["Welcome to A x", "", "y"] and found[101]["n_chars"] == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    """A host with one page many times, and one whose pages carry one article in different frames."""
+    menu, text = "<div><a href=/>Home</a></div>", prose(1, 30)
+    rows = [(i, f"http://a.org/{i}", f"<html><body>{menu}<article><p>{text}</p></article></body></html>") for i in range(12)]
+    rows += [(20 + i, f"http://b.org/{i}", f"<body>{menu}<div><article><p>{text}</p></article></div>{i}</body>") for i in range(12)]
+    rows += [(40 + i, f"http://c.org/{i}", f"<html><body><div><p>{text}</p></div></body></html>") for i in range(12)]
+    # Teasers in articles of their own remain template, also where they are longer than the text.
+    teaser = f"<article>{prose(2, 40)}</article>"
+    rows += [(60 + i, f"http://d.org/{i}", f"<main><article>{prose(100 + i, 9 + 9 * i)}</article>{teaser}</main>") for i in range(24)]
+    found = dict(html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert all(found[i] == text for i in (*range(12), *range(20, 32), *range(40, 52)))
+    assert all(found[60 + i] == prose(100 + i, 9 + 9 * i) for i in range(24))
+
+
 def test_rules_and_aliases(spark):
     canonical = '<link rel="canonical" href="{}">'.format
     rows = [

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from html import unescape
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -36,6 +35,7 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 MAIN = frozenset(["article", "main"])
+WHOLE = frozenset(["html", "body"])
 # Elements that never hold main text.
 ASIDE = frozenset(
     "head script style noscript template nav footer aside form button select option textarea input dialog iframe object"
@@ -75,7 +75,7 @@ def _aside(tag: str, attributes: str, in_main: bool) -> int:
     """``CERTAIN``, ``OTHERS`` or ``NAMED`` for elements that hold no main text, else 0."""
     if tag in ASIDE or (tag == "header" and not in_main):
         return CERTAIN
-    if tag in ("html", "body"):
+    if tag in WHOLE:
         return 0
     found = 0
     for name, value in ATTRIBUTE.findall(attributes):
@@ -155,25 +155,36 @@ class Page:
             if self._open[depth][0] in SCOPES:
                 return
 
-    def subtrees(self) -> dict[int, tuple[int, int]]:
-        """Hash of each distinct subtree, white space aside, with one place where it stands."""
-        return {
-            xxhash.xxh3_64_intdigest(" ".join(self.html[start:end].split()).encode("utf-8", "replace")) - 2**63: (start, end)
-            for start, end, _, _ in self.elements
+    def _hash(self, start: int, end: int) -> int:
+        """Hash of a piece of the source, white space aside."""
+        return _text_hash(" ".join(self.html[start:end].split()))
+
+    def subtrees(self) -> tuple[int, set[int]]:
+        """Hash of the page's own text, and of each distinct subtree that may be template.
+
+        Neither the whole page nor its article may, nor what the article stands in.
+        """
+        article = self.article()
+        own = self._text(article, [], _joined([article]) if article else None)
+        return _text_hash(own), {
+            self._hash(start, end)
+            for start, end, tag, _ in self.elements
+            if tag not in WHOLE and not _holds((start, end), article)
         }
 
-    def article(self) -> tuple[int, int] | None:
+    def article(self, repeated: Sequence[tuple[int, int]] = ()) -> tuple[int, int] | None:
         """Where the page's own article stands: the longest element marked as one, else as main.
 
-        None if more text than it has, links aside, stands outside of such elements: then
-        they are teasers beside an unmarked text.
+        One of the ``repeated`` elements only where no other is left. None if more text than
+        it has, links aside, stands outside of such elements: then they are teasers beside an
+        unmarked text.
         """
         certain = [(start, end) for start, end, _, aside in self.elements if aside == CERTAIN]
         others = [(start, end) for start, end, _, aside in self.elements if aside == OTHERS]
         links = _joined([(start, end) for start, end, tag, _ in self.elements if tag == "a"])
         for wanted in ("article", "main"):
             marked = [(start, end) for start, end, tag, _ in self.elements if tag == wanted]
-            for avoided in ([*certain, *others], certain) if marked else ():
+            for avoided in ([*certain, *others, *repeated], [*certain, *others], certain) if marked else ():
                 known = _joined(avoided)
                 spans = _joined([span for span in marked if not _inside(known, span[0])])
                 sizes, outside = [0] * len(spans[0]), 0
@@ -196,25 +207,42 @@ class Page:
         subtrees whose hashes are in ``template`` are left out. Names don't make an aside of
         the page's own article or of what it stands in.
         """
-        article = self.article()
-        out = [
+        template = set(template)
+        repeated = [
             (start, end)
-            for start, end, _, aside in self.elements
-            if aside == CERTAIN or aside and not _holds((start, end), article)
+            for start, end, tag, _ in self.elements
+            if template and tag not in WHOLE and self._hash(start, end) in template
         ]
-        template = set(template)
-        if template:
-            out += [
+        article = self.article(repeated)
+        if any(_holds(span, article) for span in repeated):
+            # Other pages show this page's article too; it stays whole here.
+            repeated = [span for span in repeated if not _holds(span, article) and not _holds(article, span)]
+        return self._text(article, repeated)
+
+    def _text(
+        self,
+        article: tuple[int, int] | None,
+        repeated: list[tuple[int, int]],
+        mains: tuple[list[int], list[int]] | None = None,
+    ) -> str:
+        out = _joined(
+            repeated
+            + [
                 (start, end)
-                for start, end, _, _ in self.elements
-                if xxhash.xxh3_64_intdigest(" ".join(self.html[start:end].split()).encode("utf-8", "replace")) - 2**63 in template
+                for start, end, _, aside in self.elements
+                if aside == CERTAIN or aside and not _holds((start, end), article)
             ]
-        out = _joined(out)
-        mains = _joined([(start, end) for start, end, tag, _ in self.elements if tag in MAIN and not _inside(out, start)])
+        )
+        if mains is None:
+            mains = _joined([(start, end) for start, end, tag, _ in self.elements if tag in MAIN and not _inside(out, start)])
         kept = [text for at, text in self.pieces if not _inside(out, at) and (not mains[0] or _inside(mains, at))]
         return " ".join("".join(kept).split())
 
 
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
 def _holds(outer: tuple[int, int], inner: tuple[int, int] | None) -> bool:
     return inner is not None and outer[0] <= inner[0] and inner[1] <= outer[1]
 
@@ -239,22 +267,32 @@ def _inside(spans: tuple[list[int], list[int]], at: int) -> bool:
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Hashes of the element subtrees that recur across a host's pages: ``host, template``.
 
-    Each page counts a subtree once. A host has at most ``1 / min_share`` times as many as
-    an average page of it has elements.
+    Pages with the same text of their own count as one, and each counts a subtree once. A
+    host has at most ``1 / min_share`` times as many as an average page of it has elements.
     """
     bound_batches()
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            found = [list(Page(html.as_py() or "").subtrees()) for html in batch.column("html")]
-            of = np.repeat(np.arange(len(found)), [len(hashes) for hashes in found])
+            found = [Page(html.as_py() or "").subtrees() for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host").take(pa.array(of)), pa.array([h for hashes in found for h in hashes], pa.int64())],
-                names=["host", "subtree"],
+                [
+                    batch.column("host"),
+                    pa.array([own for own, _ in found], pa.int64()),
+                    pa.array([sorted(hashes) for _, hashes in found], pa.list_(pa.int64())),
+                ],
+                names=["host", "own", "subtrees"],
             )
 
-    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    counts = pages.select("host", "html").mapInArrow(hashed, "host string, subtree long").groupBy("host", "subtree").count()
+    distinct = staged(
+        pages.select("host", "html")
+        .mapInArrow(hashed, "host string, own long, subtrees array<long>")
+        .groupBy("host", "own")
+        .agg(F.min("subtrees").alias("subtrees")),
+        "page-subtrees",
+    )
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     return (
         counts.where(F.col("count") >= min_pages)
         .join(hosts, "host")
