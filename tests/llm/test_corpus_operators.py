@@ -132,6 +132,17 @@ def test_copies_of_a_page_are_no_template(spark):
     assert all(found[60 + i] == prose(100 + i, 9 + 9 * i) for i in range(24))
 
 
+def test_menus_of_sections_go(spark):
+    """Four sections, by folder on one host and by language on another, each with a menu of its own."""
+    rows = []
+    for i in range(48):
+        part, text = ("news", "sport", "arts", "money")[i % 4], f"<p>{prose(i, 20)}</p>"
+        rows.append((i, f"http://a.org/{part}/{i}", f"<html><body><div>All of {part}</div>{text}</body></html>"))
+        rows.append((100 + i, f"http://b.org/{i}", f'<html class=x lang="{part}-X"><body><div>All of {part}</div>{text}</body></html>'))
+    found = dict(html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert all(found[i] == found[100 + i] == prose(i, 20) for i in range(48))
+
+
 def test_rules_and_aliases(spark):
     canonical = '<link rel="canonical" href="{}">'.format
     rows = [

@@ -10,15 +10,15 @@ from html import unescape
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.corpus import bound_batches, staged
-from vitalflow.llm.url_rules import url_host
+from vitalflow.llm.url_rules import url_host, url_path
 from vitalflow.sources.tables import read_table
 
-# A subtree belongs to the site's template if this many of the host's pages have it, and
-# this share of them.
+# A subtree belongs to the site's template if this many pages of the host, or of one of its
+# sections, have it, and this share of them.
 MIN_PAGES = 10
 MIN_SHARE = 0.5
 
@@ -264,11 +264,20 @@ def _inside(spans: tuple[list[int], list[int]], at: int) -> bool:
     return k >= 0 and at < ends[k]
 
 
+def site_section(url: Column, html: Column) -> Column:
+    """The first folder of a page's path; the page's language where it lies in none; else empty."""
+    folder = F.regexp_extract(url_path(url), r"^/+([^/]+)/+[^/]", 1)
+    language = F.lower(F.regexp_extract(html, r"""(?i)<html\s(?:[^>]*\s)?lang\s*=\s*["']?([a-z]+)""", 1))
+    return F.when(folder != "", F.concat(F.lit("/"), folder)).otherwise(F.coalesce(language, F.lit("")))
+
+
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Hashes of the element subtrees that recur across a host's pages: ``host, template``.
+    """Hashes of the element subtrees that recur across a host's pages, or across those of a section.
 
-    Pages with the same text of their own count as one, and each counts a subtree once. A
-    host has at most ``1 / min_share`` times as many as an average page of it has elements.
+    Takes ``host, section, html`` and returns ``host, section, template``, where an empty
+    section stands for the whole host. Pages with the same text of their own count as one,
+    and each counts a subtree once. A host or section has at most ``1 / min_share`` times as
+    many as an average page of it has elements.
     """
     bound_batches()
 
@@ -278,26 +287,32 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("host"),
+                    batch.column("section"),
                     pa.array([own for own, _ in found], pa.int64()),
                     pa.array([sorted(hashes) for _, hashes in found], pa.list_(pa.int64())),
                 ],
-                names=["host", "own", "subtrees"],
+                names=["host", "section", "own", "subtrees"],
             )
 
     distinct = staged(
-        pages.select("host", "html")
-        .mapInArrow(hashed, "host string, own long, subtrees array<long>")
-        .groupBy("host", "own")
+        pages.select("host", "section", "html")
+        .mapInArrow(hashed, "host string, section string, own long, subtrees array<long>")
+        .withColumn("section", F.explode(F.array_distinct(F.array(F.lit(""), "section"))))
+        .groupBy("host", "section", "own")
         .agg(F.min("subtrees").alias("subtrees")),
         "page-subtrees",
     )
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    sizes = distinct.groupBy("host", "section").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    counts = (
+        distinct.select("host", "section", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "section", "subtree")
+        .count()
+    )
     return (
         counts.where(F.col("count") >= min_pages)
-        .join(hosts, "host")
+        .join(sizes, ["host", "section"])
         .where(F.col("count") >= F.col("pages") * min_share)
-        .groupBy("host")
+        .groupBy("host", "section")
         .agg(F.collect_list("subtree").alias("template"))
     )
 
@@ -306,22 +321,34 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
     """``page_id, url, text, n_chars`` of every page, without menus, adverts, forms and the like.
 
     Two things tell page furniture from the article: what its elements are called, and that
-    the host repeats the same subtree across its pages. A null or empty page gives an empty
-    text. Pages without a host share no template.
+    the host, or the page's section of it, repeats the same subtree across its pages. A null
+    or empty page gives an empty text. Pages without a host share no template.
     """
-    hosted = pages.select("page_id", "url", "html", F.nullif(url_host(F.col("url")), F.lit("")).alias("host"))
+    hosted = pages.select(
+        "page_id",
+        "url",
+        "html",
+        F.nullif(url_host(F.col("url")), F.lit("")).alias("host"),
+        site_section(F.col("url"), F.col("html")).alias("section"),
+    )
     templates = staged(site_templates(hosted.where("host IS NOT NULL"), min_pages, min_share), "site-templates")
+    of_host = templates.where("section = ''").select("host", F.col("template").alias("of_host"))
+    of_section = templates.where("section != ''").withColumnRenamed("template", "of_section")
 
     @F.pandas_udf("string")
-    def extracted(html: pd.Series, template: pd.Series) -> pd.Series:
+    def extracted(html: pd.Series, of_host: pd.Series, of_section: pd.Series) -> pd.Series:
         return pd.Series(
-            [Page(page or "").text(() if known is None else known.tolist()) for page, known in zip(html, template, strict=True)],
+            [
+                Page(page or "").text(hash for known in both if known is not None for hash in known.tolist())
+                for page, *both in zip(html, of_host, of_section, strict=True)
+            ],
             dtype=object,
         )
 
     return (
-        hosted.join(templates, "host", "left")
-        .select("page_id", "url", extracted("html", "template").alias("text"))
+        hosted.join(of_host, "host", "left")
+        .join(of_section, ["host", "section"], "left")
+        .select("page_id", "url", extracted("html", "of_host", "of_section").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
