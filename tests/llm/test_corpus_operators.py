@@ -188,6 +188,17 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_have_the_same_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 8)).astype(np.float32)
+    vectors[20:50] = vectors[20]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    asked = frame.where("vec_id % 10 = 0")
+    once = neighbours.nearest(frame, asked, k=10).select("query_id", "rank", "vec_id").collect()
+    twice = neighbours.nearest(frame.union(frame), asked.union(asked), k=10).select("query_id", "rank", "vec_id").collect()
+    assert len(once) == 60 and sorted(twice) == sorted(once)
+    assert [i for query, _, i in sorted(twice) if query == 20] == list(range(21, 31))
+
+
 def test_pipeline_stages_keep_the_table_form(spark, odd_docs):
     docs = odd_docs
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -145,11 +145,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, searched_lea
     ``vec_id``, and scores are exact inner products in double precision. Recall depends on
     ``searched_leaves``. Rows that ``usable_vectors`` leaves out take no part.
 
-    Equal vectors are indexed once, with their ``k + 1`` smallest ids: no result can hold
+    Repeated rows count once. Equal vectors are indexed once, with their ``k + 1`` smallest ids: no result can hold
     more of them. A leaf's vectors and queries meet in blocks of bounded size. Of each
     block only the best ``k + 1`` per query go on.
     """
-    usable = usable_vectors(embeddings)
+    usable = usable_vectors(embeddings).distinct()
     same = Window.partitionBy("embedding").orderBy("vec_id")
     vectors = staged(
         usable.withColumn("place", F.row_number().over(same))
@@ -161,7 +161,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, searched_lea
     asked = staged(
         queries.select(F.col("vec_id").alias("query_id"), "embedding")
         .join(vectors, "embedding")
-        .select("query_id", "vector_id"),
+        .select("query_id", "vector_id")
+        .distinct(),
         "queries",
     )
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
