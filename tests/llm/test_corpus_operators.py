@@ -86,6 +86,16 @@ def test_mixture_of_odd_rows(spark, odd_docs):
     assert mixing.mix(odd_docs.limit(0)).count() == 0
 
 
+def test_sources_without_words_stay_in_the_mixture(spark):
+    docs = [(i, prose(i, 20), "en", "a", 0) for i in range(9)]
+    docs += [(20, None, "en", "b", 0), (21, "", "en", "b", 0), (22, " \n", "en", "b", 0), (23, None, "en", None, 0)]
+    frame = spark.createDataFrame(docs, DOCS)
+    rows = {row["doc_id"]: row for row in mixing.mix(frame).collect()}
+    assert sorted(rows) == [doc[0] for doc in docs]
+    assert all((rows[i]["source_size"], rows[i]["target"], rows[i]["copies"]) == (0, 0, 0) for i in range(20, 24))
+    assert mixing.mix(frame.where("doc_id >= 20")).count() == 4
+
+
 def test_page_text_without_furniture():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="menu-open"><header>Site</header>
     <nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><header><h1>Head&amp;line</h1></header>

@@ -70,7 +70,8 @@ def hash_thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     leading bits tells which bucket the budget ends in; only that bucket is resolved
     further, by its next bits, until the end falls on a single hash. Documents of a
     smaller budget are always among those of a larger one. The document on the end is in
-    if that comes nearer to the budget. Sources match null-safe.
+    if that comes nearer to the budget. Sources match null-safe. A source whose documents
+    don't exceed its budget has no row.
     """
     running = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = budgets.select("source", F.col("budget").alias("left"), F.lit(0).cast("long").alias("prefix"))
@@ -139,7 +140,13 @@ def mix(
     )
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     limits = hash_thresholds(rows, budgets).withColumnRenamed("source", "of")
-    plan = targets.join(limits, targets["source"].eqNullSafe(limits["of"])).drop("of").withColumnRenamed("source", "of")
+    # Every rest is below its source's size, so only sources without any words have no threshold.
+    plan = (
+        targets.join(limits, targets["source"].eqNullSafe(limits["of"]), "left")
+        .drop("of")
+        .withColumnRenamed("source", "of")
+        .withColumn("threshold", F.coalesce("threshold", F.lit(0)))
+    )
     return rows.join(plan, rows["source"].eqNullSafe(plan["of"])).select(
         "doc_id",
         "source",
