@@ -92,6 +92,18 @@ def test_repeated_passage_goes_from_later_documents(spark):
         assert cleaned[i]["text"] == text
 
 
+def test_rows_without_id_are_documents_of_their_own(spark):
+    shared, copied = prose(50, 60), prose(51, 70)
+    docs = [(None, f"{prose(100 + i, 40)} {shared} {prose(200 + i, 40)}", "en", "a", 0) for i in range(4)]
+    docs += [(None, copied, "en", source, 0) for source in "aab"] + [(None, "too short", "en", "a", 0)] * 2
+    docs += [(7, prose(52, 50), "en", "a", 0), (None, prose(52, 50), "en", "a", 0)]
+    texts = [row["text"] for row in chunks.drop_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()]
+    assert len(texts) == len(docs)
+    assert sum(shared in text for text in texts) == 1 and sum(len(text.split()) == 140 for text in texts) == 1
+    assert texts.count(copied) == 1 and texts.count("") == 3
+    assert texts.count("too short") == 2 and texts.count(prose(52, 50)) == 1
+
+
 def test_passages_of_odd_rows(spark, odd_docs):
     out = chunks.drop_repeated_passages(odd_docs)
     assert out.columns == odd_docs.columns

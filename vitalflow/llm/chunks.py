@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.llm.corpus import ROW_ID, ROW_TEXT, WORD, bound_batches, staged, with_identity
+from vitalflow.llm.corpus import NO_ID, ROW_ID, ROW_TEXT, WORD, bound_batches, staged, with_identity
 from vitalflow.sources.tables import read_table
 
 # A chunk ends at a word whose rolling hash is the smallest within this many words on
@@ -109,6 +109,21 @@ def without_spans(text: str, starts: list[int], stops: list[int], min_words: int
     return "".join([*kept, text[at:]])
 
 
+def with_own_identity(docs: DataFrame) -> DataFrame:
+    """Add the identity columns so that rows without a ``doc_id`` are documents of their own.
+
+    They come after all others: first one row of each text, then its copies.
+    """
+    unnamed = staged(
+        with_identity(docs.where("doc_id IS NULL")).withColumn("__place", F.monotonically_increasing_id()), "rows-without-id"
+    )
+    firsts = unnamed.groupBy(ROW_TEXT).agg(F.min("__place").alias("__first"))
+    placed = unnamed.join(firsts, ROW_TEXT).withColumn(
+        ROW_ID, F.when(F.col("__place") == F.col("__first"), F.lit(NO_ID - 1)).otherwise(F.lit(NO_ID))
+    )
+    return with_identity(docs.where("doc_id IS NOT NULL")).unionByName(placed.drop("__place", "__first"))
+
+
 def drop_repeated_passages(docs: DataFrame, reach: int = REACH, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove from ``text`` every passage that an earlier document, or the same one before, has too.
 
@@ -120,14 +135,26 @@ def drop_repeated_passages(docs: DataFrame, reach: int = REACH, min_words: int =
     to the new length. A document that repeats others entirely is left with an empty text.
 
     A null text stays null. Rows under one ``doc_id`` count as one document, so they don't
-    lose what they share with each other; a null id counts as the largest.
+    lose what they share with each other. Each row without an id is a document of its own,
+    after all that have one; among those the smallest hash of the text goes first.
     """
-    keyed = with_identity(docs)
+    keyed = with_own_identity(docs)
     rows = passage_digests(keyed, reach, min_words)
-    first = rows.groupBy("digest").agg(F.min(ROW_ID).alias("owner"), F.count("*").alias("times")).where("times > 1")
+    unnamed = F.col(ROW_ID) == NO_ID - 1
+    first = (
+        rows.groupBy("digest")
+        .agg(
+            F.min(ROW_ID).alias("owner"),
+            F.min(F.when(unnamed, F.col(ROW_TEXT))).alias("owner_text"),
+            F.count("*").alias("times"),
+        )
+        .where("times > 1")
+    )
     spans = (
-        rows.join(first.select("digest", "owner"), "digest")
-        .where(F.col("repeated") | (F.col(ROW_ID) != F.col("owner")))
+        rows.join(first.select("digest", "owner", "owner_text"), "digest")
+        .where(
+            F.col("repeated") | (F.col(ROW_ID) != F.col("owner")) | unnamed & (F.col(ROW_TEXT) != F.col("owner_text"))
+        )
         .groupBy(ROW_ID, ROW_TEXT)
         .agg(F.collect_list(F.struct("start", "stop")).alias("__spans"))
         .withColumns({"__starts": F.col("__spans.start"), "__stops": F.col("__spans.stop")})
