@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.llm.corpus import Shared, bound_batches, staged
@@ -25,11 +25,14 @@ END = b"\n"
 SPACE = 32
 # Words are looked up in the trie up to this depth; longer ones go on with short contexts.
 DEPTH = 24
-# Distinct words that one task holds as a part of the trie.
-PART_WORDS = 100_000
+# Words that one task holds as a part of the trie; a word counts once per group of documents.
+PART_WORDS = 300_000
+# Words of documents that are looked up together.
+SHEET_BYTES = 16 << 20
 # Share of method C's escape probability that fits words best: they are seldom extended.
 ESCAPE = 0.5
 OTHER_CLASS = "und"
+HELD_OUT = -1
 
 
 def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -156,56 +159,96 @@ def word_scores(words: list[bytes], counts: np.ndarray, contexts: Contexts) -> n
     return scores
 
 
-def _sheets(docs: DataFrame, classes: int) -> DataFrame:
-    """Documents in groups of bounded size: each group's distinct words once, and its texts as numbers of those.
+def _sheets(docs: DataFrame) -> DataFrame:
+    """Documents in groups of bounded size: the group's distinct words once, and its texts as numbers of those.
 
-    Takes ``doc_id, text, held_out, class``. A word that all documents share thus comes once per
-    group from here on.
+    Takes ``doc_id, text, class``. A group is of one class, so a word that all documents share
+    comes once per group from here on, with its ``counts``.
     """
     bound_batches()
 
+    def encoded(of: int, docs: list[tuple[int | None, int]], tokens: list[pa.Array]) -> pa.RecordBatch:
+        coded = pa.concat_arrays(tokens).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        ids, lengths = (pa.array(side, kind) for side, kind in zip(zip(*docs, strict=True), (pa.int64(), pa.int32()), strict=True))
+        lists = [ids, lengths, pa.array(codes, pa.int32()), coded.dictionary, pa.array(np.bincount(codes))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([of], pa.int32()), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists)],
+            names=["class", "doc_ids", "lengths", "codes", "words", "counts"],
+        )
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[list, list]] = {}
         for batch in batches:
-            ids, texts, held_out, of = batch.columns
-            lengths, tokens = [], []
-            for text in texts:
+            new: dict[int, list[bytes]] = {}
+            for doc_id, text, of in zip(*batch.columns, strict=True):
                 words = (text.as_py() or b"").lower().split()
-                lengths.append(len(words) + 1)
-                tokens += words
-                tokens.append(END)
-            if not lengths:
-                continue
-            coded = pa.array(tokens, pa.binary()).dictionary_encode()
-            codes = coded.indices.to_numpy()
-            learned = np.repeat(np.where(held_out.to_numpy(zero_copy_only=False), -1, of.to_numpy()), lengths)
-            size = len(coded.dictionary)
-            used = learned >= 0
-            counts = np.bincount(codes[used] * np.int64(classes) + learned[used], minlength=size * classes)
-            lists = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * classes, pa.array(counts))
-            words = pa.StructArray.from_arrays([coded.dictionary, lists], names=["word", "counts"])
-            row = [ids, held_out, pa.array(lengths, pa.int32()), pa.array(codes, pa.int32()), words]
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in row],
-                names=["doc_ids", "held_out", "lengths", "codes", "words"],
-            )
-
-    schema = """doc_ids array<long>, held_out array<boolean>, lengths array<int>, codes array<int>,
-        words array<struct<word: binary, counts: array<long>>>"""
-    rows = docs.select("doc_id", F.col("text").cast("binary"), "held_out", "class").mapInArrow(encode, schema)
+                held.setdefault(of.as_py(), ([], []))[0].append((doc_id.as_py(), len(words) + 1))
+                new.setdefault(of.as_py(), []).extend([*words, END])
+            for of, tokens in new.items():
+                docs, arrays = held[of]
+                arrays.append(pa.array(tokens, pa.binary()))
+                if sum(array.nbytes for array in arrays) > SHEET_BYTES:
+                    yield encoded(of, *held.pop(of))
+        for of, (docs, arrays) in held.items():
+            yield encoded(of, docs, arrays)
+
+    schema = "class int, doc_ids array<long>, lengths array<int>, codes array<int>, words array<binary>, counts array<long>"
+    rows = docs.select("doc_id", F.col("text").cast("binary"), "class").mapInArrow(encode, schema)
     return staged(rows.withColumn("sheet", F.monotonically_increasing_id()), "word-sheets")
 
 
+def _trie_parts(sheets: DataFrame, classes: int) -> DataFrame:
+    """The corpus's words in byte order, cut into parts that one task holds; a row is a part.
+
+    ``words`` are distinct, ``counts`` say how often each class has them. The words of each sheet
+    refer to them: ``sheets`` and ``places`` say where, ``of`` which word.
+    """
+    size = sheets.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    entries = sheets.select("sheet", "class", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
+    ordered = (
+        entries.select("sheet", "class", "place", "entry.words", "entry.counts")
+        .repartitionByRange(size // PART_WORDS + 1, "words")
+        .sortWithinPartitions("words")
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held).combine_chunks()
+        coded = table.column("words").chunk(0).dictionary_encode()
+        of, learned = coded.indices.to_numpy(), table.column("class").to_numpy()
+        used = learned >= 0
+        counts = np.zeros((len(coded.dictionary), classes), dtype=np.int64)
+        np.add.at(counts, (of[used], learned[used]), table.column("counts").to_numpy()[used])
+        lists = [
+            coded.dictionary, pa.array(counts.ravel()), table.column("sheet").chunk(0), table.column("place").chunk(0), coded.indices
+        ]
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists],
+            names=["words", "counts", "sheets", "places", "of"],
+        )
+
+    packed = ordered.mapInArrow(
+        pack, "words array<binary>, counts array<long>, sheets array<long>, places array<int>, of array<int>"
+    )
+    return staged(packed, "trie-parts")
+
+
+def _held(part: dict, classes: int) -> tuple[list[bytes], np.ndarray]:
+    """A part's words and their counts per class."""
+    return part["words"].values.to_pylist(), part["counts"].values.to_numpy().reshape(-1, classes)
+
+
 def _contexts(parts: DataFrame, classes: int) -> Contexts:
-    """Gather short contexts, and beginnings that several parts share, from ``part, word, counts``."""
-    heads = [bytes(row["word"]) for row in parts.groupBy("part").agg(F.min("word").alias("word")).collect()]
+    """Gather short contexts, and the beginnings of words that several parts of the trie share."""
+    heads = [bytes(row["head"]) for row in parts.select(F.get("words", F.lit(0)).alias("head")).collect()]  # one per part
     open_ends = Shared(frozenset(head[:size] for head in heads for size in range(min(len(head), DEPTH) + 1)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            if not words:
-                continue
-            counts = np.array(batch.column("counts").to_pylist(), dtype=np.int64).reshape(-1, classes)
+        for part in (dict(zip(batch.schema.names, row, strict=True)) for batch in batches for row in zip(*batch.columns, strict=True)):
+            words, counts = _held(part, classes)
             following: dict[tuple[bytes, int], np.ndarray] = {}
             for word, held in zip(words, counts, strict=True):
                 for size in range(min(len(word) + (word != END), DEPTH)):
@@ -232,16 +275,33 @@ def _contexts(parts: DataFrame, classes: int) -> Contexts:
             )
 
     found = (
-        parts.select("word", "counts")
+        parts.select("words", "counts")
         .mapInArrow(gather, "part_of_trie boolean, context binary, symbol int, counts array<long>")
         .groupBy("part_of_trie", "context", "symbol")
-        .agg(_summed("counts", classes))
+        .agg(F.array(*(F.sum(F.get("counts", F.lit(k))) for k in range(classes))).alias("counts"))
     )
     return Contexts.learned(found.toArrow(), classes)
 
 
-def _summed(counts: str, classes: int) -> Column:
-    return F.array(*(F.sum(F.get(counts, F.lit(k))) for k in range(classes))).alias(counts)
+def _scored(parts: DataFrame, contexts: Shared, classes: int) -> DataFrame:
+    """Count and scores of every sheet's words: ``sheet, places, counts, scores``, a row per part and sheet."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (dict(zip(batch.schema.names, row, strict=True)) for batch in batches for row in zip(*batch.columns, strict=True)):
+            words, counts = _held(part, classes)
+            scores = word_scores(words, counts.astype(np.float64), contexts.value).astype(np.float32)
+            sheets, places, of = (part[name].values.to_numpy() for name in ("sheets", "places", "of"))
+            order = np.argsort(sheets, kind="stable")
+            named, starts = np.unique(sheets[order], return_index=True)
+            ends, of = np.append(starts, len(of)).astype(np.int32), of[order]
+            lists = [
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(places[order])),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(counts.sum(axis=1)[of])),
+                pa.ListArray.from_arrays(pa.array(ends * classes), pa.array(scores[of].ravel())),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(named), *lists], names=["sheet", "places", "counts", "scores"])
+
+    return parts.mapInArrow(score, "sheet long, places array<int>, counts array<long>, scores array<float>")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -256,67 +316,49 @@ def score_texts(docs: DataFrame) -> DataFrame:
     rows are learned and returned as often as they come. With nothing to learn from, all
     bytes are equally probable. An empty table gives an empty result.
     """
-    docs = docs.select(
-        "doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.coalesce("class", F.lit(OTHER_CLASS)).alias("class")
-    )
-    sizes = {row["class"]: row["count"] for row in docs.where("NOT held_out").groupBy("class").count().collect()}
+    held_out, of = F.coalesce("held_out", F.lit(False)), F.coalesce("class", F.lit(OTHER_CLASS))
+    docs = docs.select("doc_id", "text", F.when(~held_out, of).alias("class"))
+    sizes = {row["class"]: row["count"] for row in docs.dropna(subset="class").groupBy("class").count().collect()}
     names = sorted(sizes) or [OTHER_CLASS]
-    number = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("class")) - 1, F.lit(0)).cast("int")
-    sheets = _sheets(docs.withColumn("class", number), len(names))
-    entries = sheets.select("sheet", F.posexplode("words").alias("at", "entry")).select("sheet", "at", "entry.word", "entry.counts")
-    totals = staged(entries.groupBy("word").agg(_summed("counts", len(names))), "word-counts")
-    count = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    all_words, known, tokens = totals.agg(
-        F.count("*"), F.count_if(count > 0), F.coalesce(F.sum(count), F.lit(0))
-    ).first()
-    by_range = totals.repartitionByRange(all_words // PART_WORDS + 1, "word")
-    parts = staged(by_range.withColumn("part", F.spark_partition_id()), "word-parts")
-    contexts = Shared(_contexts(parts, len(names)))
-
-    def score(part: pa.Table) -> pa.Table:
-        part = part.sort_by("word")
-        counts = np.array(part.column("counts").to_pylist(), dtype=np.float64)
-        scores = word_scores(part.column("word").to_pylist(), counts, contexts.value)
-        found = [part.column("word"), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(scores.tolist(), pa.list_(pa.float64()))]
-        return pa.table(found, names=["word", "count", "scores"])
-
-    scored = parts.groupBy("part").applyInArrow(score, "word binary, count long, scores array<double>")
-    found = (
-        entries.select("sheet", "at", "word")
-        .join(scored, "word")
-        .groupBy("sheet")
-        .agg(F.collect_list(F.struct("at", "count", "scores")).alias("found"))
-    )
-    learned = sum(sizes.values())
-    prior = np.log10([sizes.get(name, 1) / max(learned, 1) for name in names])
+    number = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("class")) - 1, F.lit(HELD_OUT)).cast("int")
+    sheets = _sheets(docs.withColumn("class", number))
+    parts = _trie_parts(sheets, len(names))
+    sums = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
+    tokens = parts.agg(F.coalesce(F.sum(sums), F.lit(0))).first()[0]
+    every_class = F.sequence(F.lit(0), F.size("words") - 1)
+    learned_words = F.filter(every_class, lambda k: F.exists(F.slice("counts", k * len(names) + 1, len(names)), lambda n: n > 0))
+    known = parts.agg(F.coalesce(F.sum(F.size(learned_words)), F.lit(0))).first()[0]
+    scored = _scored(parts, Shared(_contexts(parts, len(names))), len(names))
+    found = scored.groupBy("sheet").agg(F.collect_list(F.struct("places", "counts", "scores")).alias("found"))
+    prior = np.log10([sizes.get(name, 1) / max(sum(sizes.values()), 1) for name in names])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, held_out, lengths, codes, found in zip(*batch.columns, strict=True):
-                order = np.argsort(found.values.field("at").to_numpy())
-                count = found.values.field("count").to_numpy()[order]
-                scores = found.values.field("scores").flatten().to_numpy().reshape(len(order), -1)[order]
-                lengths, codes = lengths.values.to_numpy(), codes.values.to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                base = np.log10((count + 0.1) / (tokens + 0.1 * (known + 1)))
-                likely = np.stack([np.add.reduceat(column[codes], starts) for column in scores.T], axis=1) + prior
-                top = likely.max(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.values,
-                        held_out.values,
-                        pa.array(lengths.astype(np.int64)),
-                        pa.array(np.add.reduceat((count > 0).astype(np.int64)[codes], starts)),
-                        pa.array(np.full(len(lengths), tokens, dtype=np.int64)),
-                        pa.array(np.add.reduceat(base[codes], starts)),
-                        pa.array(top + np.log10((10.0 ** (likely - top[:, None])).sum(axis=1))),
-                    ],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for of, ids, lengths, codes, found in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            places, count, scores = (found.values.field(name).flatten().to_numpy() for name in ("places", "counts", "scores"))
+            order = np.argsort(places)
+            count, scores = count[order], scores.reshape(len(order), -1)[order].astype(np.float64)
+            lengths, codes = lengths.values.to_numpy(), codes.values.to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            base = np.log10((count + 0.1) / (tokens + 0.1 * (known + 1)))
+            likely = np.stack([np.add.reduceat(column[codes], starts) for column in scores.T], axis=1) + prior
+            top = likely.max(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    ids.values,
+                    pa.array(np.full(len(lengths), of.as_py() == HELD_OUT)),
+                    pa.array(lengths.astype(np.int64)),
+                    pa.array(np.add.reduceat((count > 0).astype(np.int64)[codes], starts)),
+                    pa.array(np.full(len(lengths), tokens, dtype=np.int64)),
+                    pa.array(np.add.reduceat(base[codes], starts)),
+                    pa.array(top + np.log10((10.0 ** (likely - top[:, None])).sum(axis=1))),
+                ],
+                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     return (
-        sheets.join(found, "sheet")
-        .select("doc_ids", "held_out", "lengths", "codes", "found")
+        sheets.select("sheet", "class", "doc_ids", "lengths", "codes")
+        .join(found, "sheet")
+        .select("class", "doc_ids", "lengths", "codes", "found")
         .mapInArrow(
             add_up,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
