@@ -215,3 +215,33 @@ def test_pipeline_stages_keep_the_table_form(spark, odd_docs):
         docs = stage(spark, docs, "")
         assert docs.columns == odd_docs.columns, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == docs.count() > 0
+
+
+def test_stray_quotes_lose_no_text():
+    tags = ['<img alt="5" tall">', "<p title=it's>", '<p title="a>b">', "<p a = 'x>' b>", '<p "quoted">', "<p x=>"]
+    for tag in tags:
+        assert html_text.Page(f"<article>{tag}One.<p>Two.</p></article>").text() == "One. Two.", tag
+
+
+def test_deeply_nested_elements():
+    for tag in ("div", "b"):
+        page = html_text.Page(f"<{tag}>" * 20_000 + "text" + f"</{tag}>" * 20_000)
+        assert page.text() == "text"
+        assert len(page.subtrees()[1]) == 20_000
+
+
+def test_pages_of_small_hosts_share_a_template(spark):
+    rows = [(k, f"http://a.org/{k}", f"<div>All pages</div><div>Only on page {k}</div>") for k in range(3)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row["text"] for row in found} == {f"Only on page {k}" for k in range(3)}
+    empty = html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert empty.collect() == []
+
+
+def test_equal_scores_go_to_smaller_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 128)
+    # Different vectors with equal products with the query: only the first component counts.
+    rows = [(0, [1.0, 0.0, 0.0])] + [(k, [2.0, float(k), float(k * k % 7)]) for k in range(1, 600)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0"), searched_leaves=1.0).orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == list(range(1, 21))

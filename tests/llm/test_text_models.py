@@ -102,3 +102,11 @@ def test_lengths_of_odd_rows(spark, odd_docs):
     lengths = [(row["doc_id"], row["n_tokens"]) for row in token_counts.document_lengths(odd_docs).collect()]
     assert len(lengths) == 12 and lengths.count((3, 0)) == lengths.count((4, 0)) == lengths.count((None, 0)) == 1
     assert token_counts.length_histogram(token_counts.document_lengths(odd_docs.limit(0))).count() == 0
+
+
+def test_long_white_space_counts_as_always():
+    ranks = token_counts.read_ranks(token_counts.default_ranks())
+    encoding, blanks = token_counts.encodings(ranks)
+    for text in (f"{head}{blank * 1_500}{tail}" for head in ("", "a", "b ") for blank in (" ", "\n\t", "　") for tail in ("", "x", "1", "'s")):
+        assert token_counts.count_tokens(text, encoding, blanks) == len(encoding.encode_ordinary(text))
+    assert token_counts.count_tokens("a" + " " * 2_000_000 + "b", encoding, blanks) > 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from html import unescape
 
@@ -18,12 +19,13 @@ from vitalflow.llm.url_rules import url_host, url_path
 from vitalflow.sources.tables import read_table
 
 # A subtree belongs to the site's template if this many pages of the host, or of one of its
-# sections, have it, and this share of them.
+# sections, have it, and this share of them. Where there are fewer pages, all must have it.
 MIN_PAGES = 10
 MIN_SHARE = 0.5
 
+# A quote opens a value only right after an equals sign; any other is part of a name or value.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>|<[!?][^>]*>",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
@@ -103,50 +105,70 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.html = html
-        # Start, end, tag and ``_aside`` of every element, inner ones first.
+        # Start, end, tag and ``_aside`` of every element, inner ones first, and its subtree's hash.
         self.elements: list[tuple[int, int, str, int]] = []
+        self.hashes: list[int] = []
         # Offset and text of every piece; a block's edge is a piece with one space.
         self.pieces: list[tuple[int, str]] = []
-        self._open: list[tuple[str, int, int]] = []
+        self._open: list[tuple[str, int, int, xxhash.xxh3_64]] = []
+        self._opened: Counter[str] = Counter()
         self._read()
 
     def _close(self, end: int) -> None:
-        tag, start, aside = self._open.pop()
+        tag, start, aside, source = self._open.pop()
+        self._opened[tag] -= 1
         self.elements.append((start, end, tag, aside))
+        self.hashes.append(source.intdigest() - 2**63)
+        if self._open:  # an element's hash covers its own source and the hashes of what it holds
+            self._open[-1][3].update(source.digest())
+
+    def _hash_source(self, start: int, end: int) -> None:
+        """Add a piece of source, white space aside, to the innermost open element's hash."""
+        if self._open and (words := self.html[start:end].split()):
+            self._open[-1][3].update(" ".join([*words, ""]).encode("utf-8", "replace"))
 
     def _read(self) -> None:
         html, at = self.html, 0
         while (mark := MARKUP.search(html, at)) is not None:
             if mark.start() > at:
                 self.pieces.append((at, unescape(html[at : mark.start()])))
+                self._hash_source(at, mark.start())
             at = mark.end()
             tag = (mark["tag"] or "").lower()
             if not tag:
+                self._hash_source(mark.start(), at)
                 continue
             if tag not in INLINE:
                 self.pieces.append((mark.start(), " "))
             if mark["end"]:
-                if any(tag == opened for opened, _, _ in self._open):
+                if self._opened[tag]:
                     while self._open[-1][0] != tag:
                         self._close(mark.start())
                     self._close(at)
                 continue
             self._end_siblings(tag, mark.start())
             if tag in VOID:
+                self._hash_source(mark.start(), at)
                 continue
-            in_main = any(opened in MAIN for opened, _, _ in self._open)
-            self._open.append((tag, mark.start(), _aside(tag, mark["attributes"], in_main)))
+            in_main = any(self._opened[main] for main in MAIN)
+            self._open.append((tag, mark.start(), _aside(tag, mark["attributes"], in_main), xxhash.xxh3_64()))
+            self._opened[tag] += 1
+            self._hash_source(mark.start(), at)
             if tag in RAW:
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+                self._hash_source(at, end.end() if end else len(html))
                 at = end.end() if end else len(html)
                 self._close(at)
         if at < len(html):
             self.pieces.append((at, unescape(html[at:])))
+            self._hash_source(at, len(html))
         while self._open:
             self._close(len(html))
 
     def _end_siblings(self, tag: str, at: int) -> None:
         ends = CLOSED_BY.get(tag) or ({"p"} if tag not in INLINE and tag not in VOID else set())
+        if not any(self._opened[end] for end in ends):
+            return
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] in ends:
                 while len(self._open) > depth:
@@ -155,10 +177,6 @@ class Page:
             if self._open[depth][0] in SCOPES:
                 return
 
-    def _hash(self, start: int, end: int) -> int:
-        """Hash of a piece of the source, white space aside."""
-        return _text_hash(" ".join(self.html[start:end].split()))
-
     def subtrees(self) -> tuple[int, set[int]]:
         """Hash of the page's own text, and of each distinct subtree that may be template.
 
@@ -167,8 +185,8 @@ class Page:
         article = self.article()
         own = self._text(article, [], _joined([article]) if article else None)
         return _text_hash(own), {
-            self._hash(start, end)
-            for start, end, tag, _ in self.elements
+            known
+            for known, (start, end, tag, _) in zip(self.hashes, self.elements, strict=True)
             if tag not in WHOLE and not _holds((start, end), article)
         }
 
@@ -210,8 +228,8 @@ class Page:
         template = set(template)
         repeated = [
             (start, end)
-            for start, end, tag, _ in self.elements
-            if template and tag not in WHOLE and self._hash(start, end) in template
+            for known, (start, end, tag, _) in zip(self.hashes, self.elements, strict=True)
+            if tag not in WHOLE and known in template
         ]
         article = self.article(repeated)
         if any(_holds(span, article) for span in repeated):
@@ -302,16 +320,16 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
         .agg(F.min("subtrees").alias("subtrees")),
         "page-subtrees",
     )
-    sizes = distinct.groupBy("host", "section").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    sizes = distinct.groupBy("host", "section").agg(F.count("*").alias("pages")).where("pages > 1")
     counts = (
         distinct.select("host", "section", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "section", "subtree")
         .count()
     )
     return (
-        counts.where(F.col("count") >= min_pages)
+        counts.where(F.col("count") > 1)
         .join(sizes, ["host", "section"])
-        .where(F.col("count") >= F.col("pages") * min_share)
+        .where(F.col("count") >= F.greatest(F.col("pages") * min_share, F.least("pages", F.lit(min_pages))))
         .groupBy("host", "section")
         .agg(F.collect_list("subtree").alias("template"))
     )

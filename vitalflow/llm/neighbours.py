@@ -23,6 +23,7 @@ SAMPLE_VECTORS = 20_000
 LEAF_ROWS = 8_000
 # Queries whose products with a leaf are in memory at once.
 SCORED_QUERIES = 500
+SCORED_PAIRS = 100_000
 # Share of all trees' leaves that a query searches. Vectors without clusters need this
 # many for a recall of 0.9; well clustered ones need far fewer.
 SEARCHED_LEAVES = 0.3
@@ -137,6 +138,27 @@ def _dealt(rows: DataFrame, key: str, own: dict[int, int], other: dict[int, int]
     )
 
 
+def _largest(a: np.ndarray, b: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``a`` the ``top`` rows of ``b`` by inner product, ties to smaller ``ids``.
+
+    Returns rows of ``a``, rows of ``b`` and their exact products. Matrix products round
+    differently, so all that come near the last place are computed again.
+    """
+    top, longest, found = min(top, len(b)), np.linalg.norm(b, axis=1).max(), []
+    for at in range(0, len(a), SCORED_QUERIES):
+        part = a[at : at + SCORED_QUERIES]
+        about = part @ b.T
+        last = np.partition(about, len(b) - top, axis=1)[:, len(b) - top]
+        of, near = np.nonzero(about >= (last - 1e-12 * len(b.T) * np.linalg.norm(part, axis=1) * longest)[:, None])
+        steps = range(0, len(of), SCORED_PAIRS)
+        scores = np.concatenate([(part[of[i : i + SCORED_PAIRS]] * b[near[i : i + SCORED_PAIRS]]).sum(axis=1) for i in steps])
+        order = np.lexsort((ids[near], -scores, of))
+        of, near, scores = of[order], near[order], scores[order]
+        leading = np.arange(len(of)) - np.searchsorted(of, of) < top
+        found.append((of[leading] + at, near[leading], scores[leading]))
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, searched_leaves: float = SEARCHED_LEAVES) -> DataFrame:
     """The ``k`` rows of ``embeddings`` with the largest inner product for each query row.
 
@@ -194,20 +216,9 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 20, searched_lea
         if wanted.empty or held.empty:
             return pd.DataFrame({"seeker": [], "vector_id": [], "score": []})
         a, b = _matrix(wanted["embedding"]), _matrix(held["embedding"])
-        top = min(k + 1, len(b))
-        found = np.concatenate(
-            [
-                np.argpartition(-(a[at : at + SCORED_QUERIES] @ b.T), top - 1, axis=1)[:, :top].ravel()
-                for at in range(0, len(a), SCORED_QUERIES)
-            ]
-        )
-        of = np.repeat(np.arange(len(a)), top)
+        of, found, scores = _largest(a, b, held["vector_id"].to_numpy(), k + 1)
         return pd.DataFrame(
-            {
-                "seeker": wanted["seeker"].to_numpy()[of],
-                "vector_id": held["vector_id"].to_numpy()[found],
-                "score": (a[of] * b[found]).sum(axis=1),
-            }
+            {"seeker": wanted["seeker"].to_numpy()[of], "vector_id": held["vector_id"].to_numpy()[found], "score": scores}
         )
 
     found = (

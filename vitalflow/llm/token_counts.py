@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from vitalflow.llm.corpus import Shared, staged
 from vitalflow.sources.tables import read_table
@@ -15,6 +17,10 @@ from vitalflow.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern looks ahead from every place in a run of white space, which takes a stack as deep as
+# the run. Longer runs than this are taken out before.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANK = re.compile(_BLANK + "{1000,}")
 # Lengths whose sums are carried on together.
 BLOCK = 1024
 
@@ -30,6 +36,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def encodings(ranks: dict[bytes, int]) -> tuple[Encoding, Encoding]:
+    """The vocabulary's encoding, and one that takes white space as a single piece."""
+    patterns = {"corpus": SPLIT_PATTERN, "blanks": _BLANK + "+"}
+    return tuple(Encoding(name, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for name, p in patterns.items())
+
+
+def count_tokens(text: str, encoding: Encoding, blanks: Encoding) -> int:
+    """Number of tokens; ``blanks`` encodes white space as one piece.
+
+    The pattern makes one piece of a run of white space but for its last character, which
+    goes with the text that follows.
+    """
+    count = at = 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : run.start()])) + len(blanks.encode_ordinary(text[run.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_count(text: str, ranks_path: str) -> Column:
     """Number of byte-pair tokens of a text column; 0 for null and for an empty text."""
     shared = Shared(read_ranks(ranks_path))  # bounded by the vocabulary
@@ -37,11 +63,9 @@ def token_count(text: str, ranks_path: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        import tiktoken
-
         if not made:
-            made.append(tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}))
-        return pa.array([len(made[0].encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())
+            made.extend(encodings(shared.value))
+        return pa.array([count_tokens(text.as_py() or "", *made) for text in texts], pa.int64())
 
     return counted(text)
 
