@@ -40,7 +40,15 @@ def in_dates(start: DateBound = None, end: DateBound = None, column: str = "date
 
 
 def filter_dates(df: DataFrame, start: DateBound = None, end: DateBound = None, column: str = "date") -> DataFrame:
-    """Rows whose date lies ``in_dates``."""
+    """Rows whose date lies ``in_dates``.
+
+    On a table that is partitioned by ``month``, the bounds on ``date`` bound the months too, so
+    that no other folder is read.
+    """
+    if column == "date" and "month" in df.columns:
+        for bound, keeps in ((_as_date(start), "__ge__"), (_as_date(end), "__le__")):
+            if bound is not None:
+                df = df.filter(getattr(F.col("month"), keeps)(f"{bound:%Y-%m}"))
     return df.filter(in_dates(start, end, column))
 
 

@@ -97,6 +97,11 @@ def payload_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _text_or(field: Column, default: str) -> Column:
+    """A field's text, or ``default`` where its key is missing; an explicit null stays null."""
+    return F.when(field.isNull(), F.lit(default)).otherwise(json_text(field))
+
+
 def metric_elements(parsed: DataFrame) -> DataFrame:
     """One row per data element of every metric entry of a valid payload."""
     entries = parsed.filter("ok").select(
@@ -107,7 +112,7 @@ def metric_elements(parsed: DataFrame) -> DataFrame:
         "batch",
         F.col("entry").cast("long").alias("entry"),
         json_text(_get(F.col("m"), "name")).alias("name"),
-        json_text(_get(F.col("m"), "units")).alias("units"),
+        _text_or(_get(F.col("m"), "units"), "").alias("units"),
         F.posexplode(_array(F.col("m"), "data")).alias("pos", "d"),
     ).withColumn("pos", F.col("pos").cast("long"))
 
@@ -153,7 +158,7 @@ def sample_candidates(elements: DataFrame) -> DataFrame:
             "_start_text": json_text(_first_truthy("_date", "_startDate")),
             "_value_v": _first_truthy("_qty", "_Avg", "_value"),
             "_end": _get(F.col("d"), "endDate"),
-            "_source": json_text(_get(F.col("d"), "source")),
+            "_source": _text_or(_get(F.col("d"), "source"), catalog.DEFAULT_PAYLOAD_SOURCE),
         }
     )
     return (
@@ -164,8 +169,8 @@ def sample_candidates(elements: DataFrame) -> DataFrame:
             parse_timestamp(F.col("_start_text")).alias("start_ts"),
             "_end",
             json_quantity(F.col("_value_v")).alias("value"),
-            F.coalesce(F.col("units"), F.lit("")).alias("unit"),
-            F.coalesce(F.col("_source"), F.lit(catalog.DEFAULT_PAYLOAD_SOURCE)).alias("source"),
+            F.col("units").alias("unit"),
+            F.col("_source").alias("source"),
             F.col("batch").alias("seq_batch"),
             F.col("entry").alias("seq_entry"),
             F.col("pos").alias("seq_pos"),
