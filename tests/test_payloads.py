@@ -155,3 +155,15 @@ def test_replace_sleep_by_date_versus_night(spark):
     assert by_date.count() == 4
     assert by_night.count() == 3
     assert nightly_stages(by_night).filter(F.col("night") == dt.date(2024, 3, 1)).first().core_h == 4.0
+
+
+def test_explicit_nulls_stay(spark):
+    # Made-up payload: keys that are missing get their default, explicit nulls don't.
+    rows = [{"date": "2024-03-01", "qty": 1}, {"date": "2024-03-02", "qty": 2, "source": None}]
+    entries = [{"name": "step_count", "units": None, "data": rows}, {"name": "step_count", "data": rows}]
+    parsed = pl.parse_payloads(_arrivals(spark, [(1, json.dumps({"metrics": entries}))]))
+    samples = pl.payload_samples(parsed)
+    expected = {(None, "HealthAutoExport"), (None, None), ("", "HealthAutoExport"), ("", None)}
+    assert {(r["unit"], r["source"]) for r in samples.collect()} == expected
+    merged = merges.upsert_samples(spark.createDataFrame([], SAMPLE_SCHEMA), samples, "keys").collect()
+    assert {(r["unit"], r["source"]) for r in merged} == {("", "HealthAutoExport"), ("", None)}
