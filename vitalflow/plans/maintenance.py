@@ -35,20 +35,17 @@ def clean_sleep_in_store(
     buckets = store.open_store(store_root, held)
     samples = store.current_rows(spark, store_root, store.SAMPLES, buckets, current)
     sleep = samples.filter(F.col("metric") == catalog.SLEEP)
-    chosen = sleep.select("subject_id").distinct() if subjects is None else subjects.select("subject_id").distinct()
-    mine = sleep.join(chosen, "subject_id", "left_semi")
+    mine = sleep if subjects is None else sleep.join(subjects.select("subject_id").distinct(), "subject_id", "left_semi")
     parts = mine.select(*store.PARTITIONS[store.SAMPLES]).distinct().persist()
-    in_parts = store.in_partitions(sleep, parts, store.SAMPLES)
-    others = in_parts.join(chosen, "subject_id", "left_anti").select(*SAMPLE_COLUMNS)
-    cleaned = clean_sleep(mine.select(*SLEEP_COLUMNS)).withColumns(
+    content = clean_sleep(mine.select(*SLEEP_COLUMNS)).withColumns(
         {"metric": F.lit(catalog.SLEEP), "value": F.lit(None).cast("double")}
     )
-    staged = store.stage(others.unionByName(cleaned.select(*SAMPLE_COLUMNS)), store.SAMPLES, buckets, parts)
+    if subjects is not None:  # the same partitions hold other people's sleep too
+        others = store.in_partitions(sleep, parts, store.SAMPLES).join(subjects, "subject_id", "left_anti")
+        content = content.select(*SAMPLE_COLUMNS).unionByName(others.select(*SAMPLE_COLUMNS))
+    staged = store.stage(content, store.SAMPLES, buckets, parts)
     before = mine.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows_before"))
-    after = (
-        store.live(staged).join(chosen, "subject_id", "left_semi")
-        .groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows_after"))
-    )
+    after = store.live(staged).groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows_after"))
     report = before.join(after, "subject_id", "left").select(
         "subject_id", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
         (F.col("rows_before") - F.coalesce("rows_after", F.lit(0))).alias("removed"),
