@@ -52,7 +52,7 @@ def clean_sleep_in_store(
     )
     report_path = posixpath.join(run_dir(spark, "clean-sleep"), "report")
     report.write.mode("overwrite").parquet(report_path)
-    store.publish_partitions(staged, store_root)
+    store.publish(store_root, staged)
     parts.unpersist()
     return spark.read.parquet(report_path)
 
