@@ -36,10 +36,15 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def requested_path(url: Column) -> Column:
+    """The path that a server is asked for: an empty one is the root."""
+    return F.when(url_path(url) == "", "/").otherwise(url_path(url))
+
+
 def url_address(url: Column) -> Column:
     """The address that a server sees, whatever the scheme or fragment; null without a host."""
     query = F.regexp_extract(_after_scheme(url), r"^[^?#]*(\?[^#]*)", 1)
-    return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), query))
+    return F.when(url_host(url) != "", F.concat(url_host(url), requested_path(url), query))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]] = RULES) -> Column:
@@ -70,7 +75,9 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         F.when(target.contains("://"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("/"), F.concat(site, target))
-        .otherwise(F.concat(site, F.regexp_replace(url_path(F.col("url")), "[^/]*$", ""), target))
+        .when(target.startswith("?"), F.concat(site, requested_path(F.col("url")), target))
+        .when(target.startswith("#"), F.col("url"))
+        .otherwise(F.concat(site, F.regexp_replace(requested_path(F.col("url")), "[^/]*$", ""), target))
     )
     return (
         marked.select("url", F.explode(tags).alias("tag"))
