@@ -27,7 +27,7 @@ def clean_sleep_in_store(
 ) -> DataFrame:
     """Clean the stored sleep of the given subjects (all when None) and write it back.
 
-    Only the sleep partitions those subjects have rows in are rewritten. Returns, per
+    Only sleep partitions that cleaning changes are rewritten, so cleaning again writes none. Returns, per
     subject, the sleep rows before and after and how many cleaning removed. ``current`` is as
     in ``import_into_store``: samples that lie elsewhere, of which the store gets the cleaned sleep.
     """
