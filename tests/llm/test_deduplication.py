@@ -100,8 +100,42 @@ def test_rows_without_id_are_documents_of_their_own(spark):
     texts = [row["text"] for row in chunks.drop_repeated_passages(spark.createDataFrame(docs, DOCS)).collect()]
     assert len(texts) == len(docs)
     assert sum(shared in text for text in texts) == 1 and sum(len(text.split()) == 140 for text in texts) == 1
-    assert texts.count(copied) == 1 and texts.count("") == 3
-    assert texts.count("too short") == 2 and texts.count(prose(52, 50)) == 1
+    assert texts.count(copied) == 1 and texts.count("") == 4
+    assert texts.count("too short") == 1 and texts.count(prose(52, 50)) == 1
+
+
+def test_short_documents_go_only_as_copies(spark):
+    short = prose(60, 12)
+    texts = [f"{short} {prose(61, 60)}", short, f" {short}\n", f"{short} more", prose(62, 19), prose(62, 19), "one", "one", " ", None]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in enumerate(texts)], DOCS)
+    cleaned = {row["doc_id"]: row["text"] for row in chunks.drop_repeated_passages(docs).collect()}
+    assert cleaned == dict(enumerate(texts)) | {2: " ", 5: "", 7: ""}
+
+
+def test_removed_passages_match_brute_force(spark):
+    """Words go only where an earlier place has the same run of words; of long runs few words stay."""
+    draw = np.random.default_rng(11)
+    shared = [prose(400 + i, int(draw.integers(30, 90))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        parts = [prose(1000 + 10 * i + k, int(draw.integers(5, 40))) for k in range(3)]
+        texts.append(" ".join([parts[0], shared[draw.integers(12)], parts[1], shared[draw.integers(12)], parts[2]]))
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in enumerate(texts)], DOCS)
+    cleaned = {row["doc_id"]: row["text"].split() for row in chunks.drop_repeated_passages(docs).collect()}
+    seen, repeated, removed = set(), 0, 0
+    for i, text in enumerate(texts):
+        words = text.split()
+        known = [False] * len(words)  # words in a run of eight that came before
+        for at in range(len(words) - 7):
+            run = tuple(words[at : at + 8])
+            if run in seen:
+                known[at : at + 8] = [True] * 8
+            seen.add(run)
+        kept = iter(cleaned[i])
+        assert all(word in kept for word in (w for w, k in zip(words, known, strict=True) if not k))
+        repeated += sum(known)
+        removed += len(words) - len(cleaned[i])
+    assert 0.75 * repeated < removed <= repeated
 
 
 def test_passages_of_odd_rows(spark, odd_docs):

@@ -19,8 +19,10 @@ from vitalflow.sources.tables import read_table
 # A chunk ends at a word whose rolling hash is the smallest within this many words on
 # either side: chunks have over REACH words, twice that on average.
 REACH = 3
-# Repeated text shorter than this stays: common phrases repeat by chance.
+# Repeated text shorter than this stays, unless it is a whole document: common phrases repeat by chance.
 MIN_WORDS = 20
+# Seed for digests of whole short texts, so that these match each other and no passage.
+WHOLE_TEXT = 1
 
 
 def chunk_ends(hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
@@ -43,12 +45,15 @@ def passages(text: bytes | None, reach: int = REACH, min_words: int = MIN_WORDS)
     """Digests of each two neighbouring chunks of a text, with the words they span.
 
     Returns ``digests, starts, stops, repeats``; ``repeats`` marks a digest that the text
-    had before. A text of fewer than ``min_words`` words has none.
+    had before. A text of fewer than ``min_words`` words has one digest of all its words,
+    which only its copies share; one without words has none.
     """
     words = text.split() if text else []
-    if len(words) < min_words:
-        return [], [], [], []
     digest = xxhash.xxh3_64_intdigest
+    if not words:
+        return [], [], [], []
+    if len(words) < min_words:
+        return [digest(b" ".join(words), seed=WHOLE_TEXT) - 2**63], [0], [len(words)], [False]
     bounds = [0, *chunk_ends(np.array([digest(word) for word in words], dtype=np.uint64), reach).tolist()]
     at = list(accumulate(map(len, words), lambda end, size: end + 1 + size, initial=-1))
     joined, seen = b" ".join(words), set()
@@ -91,17 +96,17 @@ def passage_digests(docs: DataFrame, reach: int = REACH, min_words: int = MIN_WO
 
 
 def without_spans(text: str, starts: list[int], stops: list[int], min_words: int = MIN_WORDS) -> str:
-    """``text`` without the words in ``[start, stop)`` spans, where joined spans have ``min_words`` or more."""
+    """``text`` without the words in ``[start, stop)`` spans, where joined spans have ``min_words`` or are all it has."""
     cuts: list[list[int]] = []
     for start, stop in sorted(zip(starts, stops, strict=True)):
         if cuts and start <= cuts[-1][1]:
             cuts[-1][1] = max(cuts[-1][1], stop)
         else:
             cuts.append([start, stop])
-    cuts = [cut for cut in cuts if cut[1] - cut[0] >= min_words]
+    begins = [word.start() for word in re.finditer(WORD, text)] + [len(text)]
+    cuts = [cut for cut in cuts if cut[1] - cut[0] >= min(min_words, len(begins) - 1)]
     if not cuts:
         return text
-    begins = [word.start() for word in re.finditer(WORD, text)] + [len(text)]
     kept, at = [], 0
     for start, stop in cuts:
         kept.append(text[at : begins[start]])
@@ -130,7 +135,8 @@ def drop_repeated_passages(docs: DataFrame, reach: int = REACH, min_words: int =
     Documents are cut into content-defined chunks; each two neighbouring chunks form a
     passage, known by its digest. A passage stays in the document with the smallest
     ``doc_id`` that has it, at its first place there, and goes everywhere else, where at
-    least ``min_words`` consecutive words go. Words and white space outside of removed
+    least ``min_words`` consecutive words go. A shorter document goes only as a whole, if an
+    earlier one has the same words. Words and white space outside of removed
     passages stay as they are. All rows and columns stay; ``n_chars``, if present, is set
     to the new length. A document that repeats others entirely is left with an empty text.
 
@@ -156,7 +162,7 @@ def drop_repeated_passages(docs: DataFrame, reach: int = REACH, min_words: int =
             F.col("repeated") | (F.col(ROW_ID) != F.col("owner")) | unnamed & (F.col(ROW_TEXT) != F.col("owner_text"))
         )
         .groupBy(ROW_ID, ROW_TEXT)
-        .agg(F.collect_list(F.struct("start", "stop")).alias("__spans"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("__spans"))  # copies without an id share their spans
         .withColumns({"__starts": F.col("__spans.start"), "__stops": F.col("__spans.stop")})
         .drop("__spans")
     )
