@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.conftest import DOCS, prose
 from vitalflow.llm import html_text, mixing, neighbours, url_rules, winnowing
+from vitalflow.llm.corpus import NO_ID, with_identity
 
 
 def test_winnowing_selects_rightmost_minima(spark):
@@ -40,6 +41,37 @@ def test_next_document_wraps_around(spark):
     assert np.mean([r["near_edited"] for r in found.values()]) > np.mean([r["near_next"] for r in found.values()])
 
 
+def test_next_document_where_many_share_an_id(spark):
+    """Rows without an id, and those of a frequent one, take several ranges and keep one order."""
+    rows = [(None if i % 3 == 0 else 50 if i % 3 == 1 else i, prose(i, 4), "en", "a", 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, DOCS)
+    hashes = dict(docs.select("text", F.xxhash64("text")).collect())
+    order = sorted(rows, key=lambda row: (2**63 if row[0] is None else row[0], hashes[row[1]]), reverse=True)
+    want = {row[1]: following[1] for row, following in zip(order, order[1:] + order[:1], strict=True)}
+    paired = winnowing.with_next(docs, ["text"])
+    assert {row["text"]: row["next_text"] for row in paired.collect()} == want and paired.count() == len(rows)
+    cuts = [10, 50, 50, 50, NO_ID, NO_ID]
+    sizes = Counter(row[0] for row in with_identity(docs).select(winnowing.range_of(cuts)).collect())
+    assert set(sizes) == set(range(6)) and max(sizes.values()) < 160
+
+
+def test_fingerprint_likeness_matches_brute_force(spark):
+    """Likeness is that of the sets of hashes, and equal marks stand where the texts share words."""
+    shared = prose(77, 60)
+    rows = [(i, f"{prose(i, 20 + i)} {shared if i % 2 else prose(500 + i, 50)}", "en", "a", 0) for i in range(20)]
+    found = {r["doc_id"]: r for r in winnowing.edit_sensitivity(spark.createDataFrame(rows, DOCS)).collect()}
+
+    def grams(i):
+        words = rows[i][1].split()
+        return {m >> 32: words[(at := winnowing.LAST - (m & winnowing.LAST)) : at + 4] for m in found[i]["marks"]}
+
+    for i in range(20):
+        a, b = grams(i), grams((i - 1) % 20)
+        assert found[i]["near_next"] == pytest.approx(len(a.keys() & b.keys()) / len(a.keys() | b.keys()))
+    common = grams(1).keys() & grams(3).keys()
+    assert len(common) >= 6 and all(grams(1)[h] == grams(3)[h] for h in common)
+
+
 def test_fingerprints_of_odd_rows(spark, odd_docs):
     rows = winnowing.edit_sensitivity(odd_docs).collect()
     assert len(rows) == 12 and all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)

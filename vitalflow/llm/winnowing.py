@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,12 +67,47 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
+def _constants(values: list[int], kind: str) -> Column:
+    """An array of constants that takes one literal in the plan, however long it is."""
+    if not values:
+        return F.array().cast(f"array<{kind}>")
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
+
+
+def range_of(cuts: list[int]) -> Column:
+    """Number of the range that a row belongs to, for sorted ``cuts`` that part all ids evenly.
+
+    A range ends with its cut. An id that fills several ranges is the cut of each; its rows are
+    dealt over them by their text's hash. Ranges follow each other in the order of id and hash.
+    """
+    counts = Counter(cuts)
+    # The ids above the last cut have a range of their own.
+    ends, shares = list(counts), [*counts.values(), 1]
+    table, steps = _constants(ends, "long"), [1 << k for k in reversed(range(len(ends).bit_length()))]
+    place = F.aggregate(
+        _constants(steps, "int"),
+        F.lit(0),
+        lambda at, step: F.when(F.get(table, at + step - 1) < F.col(ROW_ID), at + step).otherwise(at),
+    )
+    if len(ends) == len(cuts):
+        return place
+    firsts = _constants([0, *accumulate(shares)], "int")
+
+    def dealt(at: Column) -> Column:
+        share = F.get(_constants(shares, "int"), at)
+        part = F.floor((F.col(ROW_TEXT) / F.lit(2.0**64) + 0.5) * share).cast("int")
+        return F.get(firsts, at) + F.when(F.get(table, at) == F.col(ROW_ID), F.least(part, share - 1)).otherwise(0)
+
+    return let(place, dealt)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the document that follows by descending ``doc_id``; the first follows the last.
 
-    Documents are dealt into ranges of ids of about equal size, and each range's first one
-    also into the range before it, so no task sorts more than a range. The driver holds one
-    row per range. Rows under one id are ordered by their text's hash.
+    Documents are dealt into ranges of about equal size, and each range's first one also into
+    the range before it, so no task sorts more than a range. The driver holds one row per range.
+    Rows under one id, or without any, are ordered by their text's hash, and take as many ranges
+    as they fill. Only copies of one text under one id stay together.
     """
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # several a task, to even them out
@@ -78,33 +115,21 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     cuts = keyed.agg(
         F.percentile_approx(ROW_ID, [k / ranges for k in range(1, ranges)] or [0.5], max(10_000, 100 * ranges))
     ).first()[0]
-    cuts = sorted(set(cuts or []))
-    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
-    table = F.array(*map(F.lit, cuts)).cast("array<long>")
-    place = F.aggregate(
-        F.array(*map(F.lit, steps)).cast("array<int>"),
-        F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step - 1) < F.col(ROW_ID), at + step).otherwise(at),
-    )
-    dealt = keyed.withColumn("__range", place)
+    dealt = keyed.withColumn("__range", range_of(sorted(cuts or [])))
     heads = sorted(
         dealt.groupBy("__range").agg(F.max(F.struct(ROW_ID, ROW_TEXT)).alias("head")).collect(), key=lambda row: row["__range"]
     )
     # The head of a range follows the last document of the next higher one.
-    copies = F.create_map(
-        *(
-            column
-            for row, above in zip(heads, heads[1:] + heads[:1], strict=True)
-            for column in (
-                F.lit(row["__range"]),
-                F.struct(F.lit(row["head"][0]).alias("id"), F.lit(row["head"][1]).alias("text"), F.lit(above["__range"]).alias("to")),
-            )
-        )
-    ) if heads else F.lit(None).cast("map<int,struct<id:bigint,text:bigint,to:int>>")
-    copy = F.get(F.array(copies[F.col("__range")]), 0)
+    above = {row["__range"]: after["__range"] for row, after in zip(heads, heads[1:] + heads[:1], strict=True)}
+    head = {row["__range"]: row["head"] for row in heads}
+    numbers = range(max(head, default=-1) + 1)
+    to = F.get(_constants([above.get(n, -1) for n in numbers], "int"), F.col("__range"))
+    is_head = F.lit(True)
+    for k, name in enumerate((ROW_ID, ROW_TEXT)):
+        of_heads = _constants([head[n][k] if n in head else 0 for n in numbers], "long")
+        is_head &= F.get(of_heads, F.col("__range")) == F.col(name)
     own = F.struct(F.col("__range").alias("range"), F.lit(False).alias("extra"))
-    more = F.struct(copy["to"].alias("range"), F.lit(True).alias("extra"))
-    is_head = (copy["id"] == F.col(ROW_ID)) & (copy["text"] == F.col(ROW_TEXT))
+    more = F.struct(to.alias("range"), F.lit(True).alias("extra"))
     order = Window.partitionBy("__at.range").orderBy("__at.extra", F.desc(ROW_ID), F.desc(ROW_TEXT))
     return (
         dealt.withColumn("__at", F.explode(F.when(is_head, F.array(own, more)).otherwise(F.array(own))))
@@ -119,10 +144,11 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
 
     For each document: its length, the edited text's checksum, digests of both
     fingerprints, and the likeness of its fingerprint to the edited text's and to the next
-    document's. Null texts count as empty.
+    document's. ``marks`` is the fingerprint itself: ``gram_hashes`` and ``gram_positions`` read
+    from it where documents match. Null texts count as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(texts.withColumn("hashes", gram_hashes(winnowed(F.col("text")))), ["text", "hashes"])
+    paired = with_next(texts.withColumn("marks", winnowed(F.col("text"))), ["text", "marks"])
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(
         F.substr("text", F.lit(1), (F.col("n_chars") - half).cast("int")), F.substr("next_text", F.lit(1), half)
@@ -130,6 +156,8 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     rows = (
         paired.withColumn("n_chars", F.length("text").cast("long"))
         .withColumn("edited", edited)
+        .withColumn("hashes", gram_hashes(F.col("marks")))
+        .withColumn("next_hashes", gram_hashes(F.col("next_marks")))
         .withColumn("edited_hashes", gram_hashes(winnowed(F.col("edited"))))
     )
 
@@ -144,6 +172,7 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
         digest("edited_hashes").alias("edited_fingerprint"),
         likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
         likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+        "marks",
     )
 
 
