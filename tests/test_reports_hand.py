@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vitalflow.plans import heart, metrics, steps, workouts
+from vitalflow.plans import heart, metrics, people, steps, workouts
 from vitalflow.sources.tables import SAMPLE_SCHEMA, WORKOUT_SCHEMA
 
 UTC = dt.timezone.utc
@@ -126,3 +126,19 @@ def test_invalid_arguments_are_rejected(spark):
         upsert_samples(samples, samples, "everything")
     with pytest.raises(ValueError):
         workouts.workout_list_for(samples, -1)
+
+
+def test_equal_nights_or_days_have_no_correlation(spark):
+    folder = _store(spark, [("steps", t(2024, 3, day), 100.0, "count") for day in (2, 3, 4)] + [
+        ("heart_rate", t(2024, 3, day), 60.0 + day, "count/min") for day in (2, 3, 4)
+    ])
+    nights = [
+        ("s1", "sleep", t(2024, 3, day, 1), t(2024, 3, day, 1 + hours), None, "HKCategoryValueSleepAnalysisAsleepCore",
+         None, "Watch", dt.date(2024, 3, day), 1, 0, 100 + day)
+        for day, hours in ((2, 5), (3, 6), (4, 7))
+    ]
+    path = os.path.join(folder, "sample_store.parquet")
+    spark.createDataFrame(nights, SAMPLE_SCHEMA).write.mode("append").parquet(path)
+    got = {r.metric: r for r in people.sleep_next_day(spark, folder).collect()}
+    assert (got["steps"].nights, got["steps"].correlation, got["steps"].slope) == (3, None, None)
+    assert (round(got["heart_rate"].correlation, 9), round(got["heart_rate"].slope, 9)) == (1.0, 1.0)

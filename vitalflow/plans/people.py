@@ -66,6 +66,8 @@ def sleep_and_next_day(samples: DataFrame) -> DataFrame:
     """
     nights = nights_asleep(samples).select("subject_id", F.date_add("night", 1).alias("date"), "covered_h")
     hours, value = F.col("covered_h"), F.col("value")
+    # Unlike corr, which divides in every group, this doesn't fail where all hours or figures are equal.
+    spread = F.stddev_pop(hours) * F.stddev_pop(value)
     tells = (F.count("*") >= 3) & (F.max(hours) - F.min(hours) > SAME) & (F.max(value) - F.min(value) > SAME)
     return (
         day_figures(samples)
@@ -75,7 +77,7 @@ def sleep_and_next_day(samples: DataFrame) -> DataFrame:
             F.count("*").alias("nights"),
             exact_avg(hours).alias("mean_sleep_h"),
             exact_avg(value).alias("mean_value"),
-            F.when(tells, F.corr(hours, value)).alias("correlation"),
+            F.when(tells, F.covar_pop(hours, value) / spread).alias("correlation"),
             F.when(tells, F.regr_slope(value, hours)).alias("slope"),
         )
     )
