@@ -195,7 +195,7 @@ def _sheets(docs: DataFrame) -> DataFrame:
 
     schema = "class int, doc_ids array<long>, lengths array<int>, codes array<int>, words array<binary>, counts array<long>"
     rows = docs.select("doc_id", F.col("text").cast("binary"), "class").mapInArrow(encode, schema)
-    return staged(rows.withColumn("sheet", F.monotonically_increasing_id()), "word-sheets")
+    return staged(rows.withColumn("sheet", F.monotonically_increasing_id()), "word-sheets", wide=True)
 
 
 def _trie_parts(sheets: DataFrame, classes: int) -> DataFrame:
@@ -233,7 +233,7 @@ def _trie_parts(sheets: DataFrame, classes: int) -> DataFrame:
     packed = ordered.mapInArrow(
         pack, "words array<binary>, counts array<long>, sheets array<long>, places array<int>, of array<int>"
     )
-    return staged(packed, "trie-parts")
+    return staged(packed, "trie-parts", wide=True)
 
 
 def _held(part: dict, classes: int) -> tuple[list[bytes], np.ndarray]:
