@@ -66,7 +66,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 )
 
     rows = docs.select(F.col("text").cast("binary"), F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    return staged(rows.mapInArrow(encode, "lang string, words array<binary>, places array<int>"), "word-occurrences")
+    return staged(rows.mapInArrow(encode, "lang string, words array<binary>, places array<int>"), "word-occurrences", wide=True)
 
 
 def _mixed(so_far: np.ndarray | int, word: np.ndarray) -> np.ndarray:
