@@ -12,8 +12,7 @@ from vitalflow import catalog
 from vitalflow.functions import sleep_night
 from vitalflow.operators.sleep import clean_sleep
 from vitalflow.plans.importer import complete_exports, stored_tables
-from vitalflow.plans.ingest import written
-from vitalflow.session import run_dir
+from vitalflow.session import kept, run_dir, written
 from vitalflow.sources import exports as ex
 from vitalflow.sources import store
 from vitalflow.sources.tables import SAMPLE_COLUMNS, SEQ_COLUMNS, SLEEP_COLUMNS, WORKOUT_COLUMNS, read_table
@@ -121,7 +120,7 @@ def backfill_store(
         store.SAMPLES: readings.unionByName(missing_nights(typed.where(asleep), old[store.SAMPLES].where(asleep))),
         store.WORKOUTS: sessions,
     }
-    added = {table: written(rows, run_dir(spark, f"missing-{table}")) for table, rows in lacking.items()}
+    added = {table: kept(rows, f"missing-{table}") for table, rows in lacking.items()}
     staged = []
     for table, rows in added.items():
         parts = store.located(rows, table, buckets).select(*store.PARTITIONS[table]).distinct()
