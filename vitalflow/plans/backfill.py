@@ -20,9 +20,8 @@ from vitalflow.sources.tables import SAMPLE_COLUMNS, SEQ_COLUMNS, SLEEP_COLUMNS,
 EXPORT_ORDER = ["exported_at", "export_id"]
 
 
-def _of_complete_exports(rows: DataFrame, export_files: DataFrame) -> DataFrame:
-    """Typed rows of complete exports that a store can place in time, as arrivals before any payload."""
-    files = complete_exports(export_files).select("export_id", "exported_at").distinct()
+def _of_exports(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Typed rows of the exports in ``files`` that a store can place in time, as arrivals before any payload."""
     seq = dict(zip(SEQ_COLUMNS, (F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("pos")), strict=True))
     return rows.where("start_ts IS NOT NULL AND subject_id IS NOT NULL").join(files, "export_id").withColumns(seq)
 
@@ -105,25 +104,30 @@ def backfill_store(
     old = {
         table: store.current_rows(spark, store_root, table, buckets, current) for table in (store.SAMPLES, store.WORKOUTS)
     }
-    typed = _of_complete_exports(ex.typed_samples(records), export_files)
-    asleep = F.col("metric") == catalog.SLEEP
+    # Written first, so that Spark knows how short this list is and doesn't shuffle all records to join it.
+    files = kept(complete_exports(export_files).select("export_id", "exported_at").distinct(), "complete-exports")
+    # Told apart by type, before any time or number is parsed.
+    sleep_type, asleep = F.col("type") == catalog.EXPORT_TYPES[catalog.SLEEP], F.col("metric") == catalog.SLEEP
+    exported, slept = (_of_exports(ex.typed_samples(records.where(kind)), files) for kind in (~sleep_type, sleep_type))
     readings = missing_rows(
-        typed.where(~asleep), old[store.SAMPLES].where(~asleep), ["subject_id", "metric", "start_ts"], SAMPLE_COLUMNS
+        exported, old[store.SAMPLES].where(~asleep), ["subject_id", "metric", "start_ts"], SAMPLE_COLUMNS
     )
     sessions = missing_rows(
-        _of_complete_exports(ex.typed_workouts(workouts), export_files),
+        _of_exports(ex.typed_workouts(workouts), files),
         old[store.WORKOUTS],
         ["subject_id", "start_ts", "activity_type"],
         WORKOUT_COLUMNS,
     )
     lacking = {
-        store.SAMPLES: readings.unionByName(missing_nights(typed.where(asleep), old[store.SAMPLES].where(asleep))),
+        store.SAMPLES: readings.unionByName(missing_nights(slept, old[store.SAMPLES].where(asleep))),
         store.WORKOUTS: sessions,
     }
     added = {table: kept(rows, f"missing-{table}") for table, rows in lacking.items()}
     staged = []
     for table, rows in added.items():
-        parts = store.located(rows, table, buckets).select(*store.PARTITIONS[table]).distinct()
+        parts = kept(
+            store.located(rows, table, buckets).select(*store.PARTITIONS[table]).distinct(), f"changed-{table}-partitions"
+        )
         columns = store.COLUMNS[table]
         content = store.in_partitions(old[table], parts, table).select(*columns).unionByName(rows)
         staged.append(store.stage(content, table, buckets, parts))
